@@ -342,3 +342,14 @@ def run_consume_once(spark: SparkSession, root: str) -> DataFrame:
     if len(store.commits()) != steps:
         raise RuntimeError("a second load run over the same landing state merged again")
     return store.ledger()
+
+
+def run_merge_preview(spark: SparkSession, root: str,
+                      snapshot: str = "2025030100H_events.csv") -> DataFrame:
+    """Dry run: what a default merge of ``snapshot`` would do with each staged row."""
+    from snapmart.operators.snapshots import passing_rows
+    prepare(spark)
+    raw = tables.snapshots(spark, root).where(F.col("snapshot") == snapshot)
+    staged = passing_rows(raw)
+    open_rows = tables.history(spark, root).where(F.col("is_current"))
+    return scd2.preview(open_rows, staged)
