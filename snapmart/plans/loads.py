@@ -143,15 +143,16 @@ def merge_one(store: HistoryStore, staged: Staged, snapshot: str,
 
 def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
                reopen: str = "next_load", null_safe: bool = False,
-               consumed=None, work: str | None = None, label: str = "batch") -> list[dict]:
-    """Merge ``snapshots`` in name order as one committed step.
+               consumed=None, work: str | None = None, label: str = "batch",
+               in_given_order: bool = False) -> list[dict]:
+    """Merge ``snapshots`` in name order (or as given) as one committed step.
 
     Equivalent to merging them one at a time: failed snapshots are skipped and
-    reported.  ``consumed(merged_names, load_ts_by_name)`` returns the ledger
-    rows to commit with the step.
+    reported.  ``consumed(merged_names)`` returns the ledger rows to commit
+    with the step.
     """
     spark = store.spark
-    snapshots = sorted(snapshots)
+    snapshots = list(snapshots) if in_given_order else sorted(snapshots)
     failed_typing = [s for s in snapshots if not staged.passes(s)]
     for s in failed_typing:
         log.warning("snapshot %s fails typing; skipped and left unconsumed", s)
