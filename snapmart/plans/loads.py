@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from snapmart.functions.dates import load_ts_of
 from snapmart.functions.typing import type_listing
 from snapmart.operators import scd2, scd2_fold
-from snapmart.schemas import HISTORY_COLUMNS, LISTING_COLUMNS
+from snapmart.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
 from snapmart.session import prepare, work_root
 from snapmart.sources import tables
 from snapmart.sources.history_store import HistoryStore
@@ -93,19 +93,20 @@ class Staged:
 
 
 def stage(raw: DataFrame, path: str) -> Staged:
-    """Type the snapshot rows of ``raw`` in one pass and write them by snapshot.
+    """Type the snapshot rows of ``raw`` in one pass and write them once.
 
-    Counts per snapshot are read back from the written files (two small
-    columns), so the raw rows are scanned once.
+    Rows are sorted by snapshot inside each file, so Parquet row-group
+    statistics let a read of one snapshot skip the others.  Counts per
+    snapshot are read back from two small columns of the written files, so
+    the raw rows are scanned once.
     """
     spark = raw.sparkSession
-    typed = type_listing(raw, keep=["snapshot", "file_id", "row_no"])
+    typed = type_listing(tables.spread(raw), keep=["snapshot", "file_id", "row_no"])
     (typed.withColumn("_rk", F.concat_ws(":", F.col("snapshot"),
                                          F.monotonically_increasing_id().cast("string")))
-     .write.mode("overwrite").partitionBy("snapshot").parquet(path))
+     .sortWithinPartitions("snapshot")
+     .write.mode("overwrite").parquet(path))
     written = spark.read.parquet(path)
-    if not written.columns or "snapshot" not in written.columns:
-        return Staged(spark, path, {})
     counts = {r["snapshot"]: (r["n"], r["bad"]) for r in
               written.groupBy("snapshot").agg(
                   F.count(F.lit(1)).alias("n"),
@@ -141,6 +142,40 @@ def merge_one(store: HistoryStore, staged: Staged, snapshot: str,
                 n_inserted=values["n_inserted"], n_open_after=values["n_open_after"])
 
 
+def _rejected_snapshots(open_rows: DataFrame, rows: DataFrame, snapshots: list[str],
+                        reopen: str, null_safe: bool, work: str) -> set[str]:
+    """Snapshots whose merge must be rejected, in a sequence of merges.
+
+    A merge is rejected when one open version is changed by two different
+    staged rows, which needs an id staged with two different versions in that
+    snapshot.  Only such ids are folded here, repeatedly, each time dropping
+    the earliest rejected snapshot, until none is left; the full fold then
+    runs once.
+    """
+    spark = rows.sparkSession
+    keyed = rows.where(F.col("id").isNotNull() & F.col("snapshot").isin(snapshots))
+    suspects = (keyed.select("snapshot", "id", *TRACKED_COLUMNS).distinct()
+                .groupBy("snapshot", "id").count().where(F.col("count") >= 2)
+                .select("id").distinct())
+    suspects.write.mode("overwrite").parquet(f"{work}/ids")
+    suspects = spark.read.parquet(f"{work}/ids")
+    if suspects.isEmpty():
+        return set()
+    o = open_rows.join(suspects, "id", "left_semi")
+    r = keyed.join(suspects, "id", "left_semi")
+    rejected: set[str] = set()
+    while True:
+        live = [s for s in snapshots if s not in rejected]
+        found = sorted(c["_conflict"] for c in
+                       scd2_fold.conflicts(scd2_fold.fold_merge(o, r, live, reopen, null_safe))
+                       .collect())
+        if not found:
+            return rejected
+        log.warning("merge of %s rejected: an open version is changed by different rows",
+                    live[found[0]])
+        rejected.add(live[found[0]])
+
+
 def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
                reopen: str = "next_load", null_safe: bool = False,
                consumed=None, work: str | None = None, label: str = "batch",
@@ -165,19 +200,15 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
     folded = None
     if with_rows:
         rows = staged.all_rows()
-        while True:
-            live = [s for s in with_rows if s not in rejected]
-            out = f"{work}/fold-{store.next_step():06d}-{len(rejected)}"
-            scd2_fold.fold_merge(open_rows, rows, live, reopen, null_safe).write.mode(
-                "overwrite").parquet(out)
-            folded = spark.read.parquet(out)
-            bad = sorted(r["_conflict"] for r in scd2_fold.conflicts(folded).collect())
-            if not bad:
-                break
-            first = live[bad[0]]
-            log.warning("merge of %s rejected: an open version is changed by different rows", first)
-            rejected.add(first)
+        rejected = _rejected_snapshots(open_rows, rows, with_rows, reopen, null_safe,
+                                       f"{work}/probe-{store.next_step():06d}")
         live = [s for s in with_rows if s not in rejected]
+        out = f"{work}/fold-{store.next_step():06d}"
+        scd2_fold.fold_merge(open_rows, rows, live, reopen, null_safe).write.mode(
+            "overwrite").parquet(out)
+        folded = spark.read.parquet(out)
+        if not scd2_fold.conflicts(folded).isEmpty():
+            raise RuntimeError("fold found a rejected merge the probe missed")
         per_seq = {r["_s"]: (r["ins"], r["cls"]) for r in folded.groupBy(
             F.col("_opened").alias("_s")).agg(F.sum("_mult").alias("ins"),
                                               F.lit(0).alias("cls")).collect() if r["_s"] >= 0}

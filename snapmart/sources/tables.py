@@ -19,6 +19,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer splits.
+
+    A small table stored as one row group is read by one task; costly per-row
+    work (typing, JSON parsing) then runs single-threaded.  Large inputs split
+    into far more partitions than cores and are returned unchanged, so no
+    shuffle is added where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_history")
 
