@@ -101,7 +101,7 @@ def stage(raw: DataFrame, path: str) -> Staged:
     the raw rows are scanned once.
     """
     spark = raw.sparkSession
-    typed = type_listing(tables.spread(raw), keep=["snapshot", "file_id", "row_no"])
+    typed = type_listing(tables.spread(raw, "file_id", "row_no"), keep=["snapshot", "file_id", "row_no"])
     (typed.withColumn("_rk", F.concat_ws(":", F.col("snapshot"),
                                          F.monotonically_increasing_id().cast("string")))
      .sortWithinPartitions("snapshot")
