@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the page scan, flattening, horizon and extract."""
+"""DuckDB SQL stating the expected rows for the page scan, flattening, horizon and extract."""
 
 from snapmart.plans.sql_fragments import DATETIME_RE
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the reports over the history and current listings."""
+"""DuckDB SQL stating the expected rows for the reports over the history and current listings."""
 
 from snapmart.plans.sql_fragments import LISTING, norm, struct_of, sunday_week
 

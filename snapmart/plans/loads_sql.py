@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for single-snapshot merges and merge previews.
+"""DuckDB SQL stating the expected rows for single-snapshot merges and merge previews.
 
 Replays fold many merges in sequence and have no plain-SQL statement here;
 they are tested against merging snapshot after snapshot instead.

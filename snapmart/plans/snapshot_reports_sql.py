@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the reports over landed snapshot rows."""
+"""DuckDB SQL stating the expected rows for the reports over landed snapshot rows."""
 
 from snapmart.plans.sql_fragments import (
     FOUND_CTE, LISTING, TRACKED, TYPED_CTES, norm, struct_of,

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL used to test the Spark queries.
+"""Shared pieces of the DuckDB SQL stating the expected rows used to test the Spark queries.
 
-The reference SQL states what a query returns in plain SQL over the input
+This SQL states what a query returns in plain SQL over the input
 tables (registered as views under their own names); tests run it in DuckDB
 and compare the rows with the Spark result.
 """

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the star and its dashboard queries.
+"""DuckDB SQL stating the expected rows for the star and its dashboard queries.
 
 Surrogate keys are numbered in the order of all columns, NULLs first, which
 is the order the Spark build uses, so keys can be compared directly.
