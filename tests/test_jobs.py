@@ -62,3 +62,18 @@ def test_daily_ingest_rerun_changes_nothing(spark, sf0001):
     assert len(store.commits()) == steps
     assert store.history().exceptAll(history).count() == 0
     assert history.where(F.col("name") == "").count() == 0
+
+
+def test_compaction_keeps_history_and_ledger(spark, sf0001):
+    work = work_root(spark, "test-compact")
+    store = loads.new_store(spark, tables.history(spark, sf0001), f"{work}/history")
+    loads.load_landed(spark, sf0001, store, "20250320", work)
+    loads.load_landed(spark, sf0001, store, "20250321", work)
+    history, ledger = store.history(), store.ledger()
+    n_history, n_ledger = history.count(), ledger.count()
+    store.compact()
+    assert store.history().count() == n_history
+    assert store.history().exceptAll(history).count() == 0
+    assert store.ledger().count() == n_ledger
+    loads.load_landed(spark, sf0001, store, "20250321", work)
+    assert store.history().count() == n_history
