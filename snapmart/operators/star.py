@@ -43,27 +43,47 @@ def dim_venue(current: DataFrame, path: str) -> DataFrame:
 
 
 def _attach(rows: DataFrame, dim: DataFrame, on: list[str], key: str,
-            guard: str) -> DataFrame:
-    """Left-join ``dim``'s ``key`` onto ``rows``; rows with NULL ``guard`` skip the join."""
+            guard: str, salt: int = 1) -> DataFrame:
+    """Left-join ``dim``'s ``key`` onto ``rows``; rows with NULL ``guard`` skip the join.
+
+    With ``salt`` > 1 each row picks one of ``salt`` buckets from a hash of its
+    own values and the dimension rows are repeated once per bucket, so a join
+    key carried by a large share of the rows is spread over ``salt`` tasks.
+    The dimension side is small (one row per distinct tuple), so repeating it
+    costs little; every row still meets each of its matches exactly once.
+    """
     null_side = rows.where(F.col(guard).isNull()).withColumn(key, F.lit(None).cast("long"))
     keyed = rows.where(F.col(guard).isNotNull())
     d = dim.select(key, *[F.col(c).alias(f"_d_{c}") for c in on])
+    if salt > 1:
+        keyed = keyed.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salt)))
+        d = d.withColumn("_d_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                         F.lit(salt - 1).cast("long"))))
     cond = reduce(lambda a, b: a & b,
                   [keyed[c].eqNullSafe(d[f"_d_{c}"]) if c != guard else keyed[c] == d[f"_d_{c}"]
-                   for c in on])
+                   for c in on] + ([keyed["_salt"] == d["_d_salt"]] if salt > 1 else []))
     joined = keyed.join(d, cond, "left").drop(*[f"_d_{c}" for c in on])
+    if salt > 1:
+        joined = joined.drop("_salt", "_d_salt")
     return joined.unionByName(null_side)
 
 
+VENUE_SALT = 16
+
+
 def fact_rows(current: DataFrame, dim_e: DataFrame, dim_v: DataFrame,
               venue_match: str = "name") -> DataFrame:
-    """Fact rows before numbering: ``event_sk, venue_sk, promotor_name``."""
+    """Fact rows before numbering: ``event_sk, venue_sk, promotor_name``.
+
+    The venue join is salted: one venue can carry a large share of the
+    listings.  Ids are spread evenly and need no salt.
+    """
     if venue_match not in ("name", "all"):
         raise ValueError("venue_match must be 'name' or 'all'")
     venue_on = ["venue"] if venue_match == "name" else VENUE_COLUMNS
     rows = current.select("id", *VENUE_COLUMNS, "promotor_id")
     rows = _attach(rows, dim_e, ["id"], "event_sk", "id")
-    rows = _attach(rows, dim_v, venue_on, "venue_sk", "venue")
+    rows = _attach(rows, dim_v, venue_on, "venue_sk", "venue", salt=VENUE_SALT)
     return rows.select("event_sk", "venue_sk", F.col("promotor_id").alias("promotor_name"))
 
 
