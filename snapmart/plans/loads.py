@@ -291,9 +291,11 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
            .join(pending.select("file_id", "snapshot"), "file_id"))
     staged = stage(raw, f"{run}/staged")
     if staging_table:
-        for s in names:
-            if staged.passes(s):
-                staged.rows(s).drop("_rk").write.mode("overwrite").parquet(staging_table)
+        # each snapshot replaces the staging table in name order; only the end
+        # state (the last passing snapshot) is written
+        passing = [s for s in names if staged.passes(s) and staged.n_rows(s)]
+        if passing:
+            staged.rows(passing[-1]).drop("_rk").write.mode("overwrite").parquet(staging_table)
 
     def consumed(merged):
         return (pending.where(F.col("snapshot").isin(merged))
