@@ -14,13 +14,14 @@ from pyspark.sql import Window
 
 from snapmart.functions.typing import type_listing
 from snapmart.schemas import LISTING_COLUMNS, TRACKED_COLUMNS
+from snapmart.sources.tables import spread
 
 ROW_KEYS = ["snapshot", "file_id", "row_no"]
 
 
 def typed_rows(raw: DataFrame) -> DataFrame:
     """Every snapshot row typed, with ``bad_columns`` naming failing cells."""
-    return type_listing(raw, keep=ROW_KEYS)
+    return type_listing(spread(raw, "file_id", "row_no"), keep=ROW_KEYS)
 
 
 def failing_snapshots(typed: DataFrame) -> DataFrame:
