@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from snapmart.functions.dates import snapshot_day
 from snapmart.operators.snapshots import passing_rows, row_signature
 from snapmart.operators.star import current_rows
-from snapmart.session import prepare
+from snapmart.session import prepare, work_root
 from snapmart.sources import tables
 
 # Format words that end event titles, used as the event type.
@@ -114,11 +114,22 @@ def withdrawal_pipeline() -> Pipeline:
     ])
 
 
-def withdrawal_model(passing: DataFrame):
+def fit_withdrawal(known: DataFrame, path: str) -> PipelineModel:
+    """Fit on labelled examples, save the model to ``path`` and load it back.
+
+    The reloaded model carries no training summary, which would tie it to the
+    session that trained it.
+    """
+    withdrawal_pipeline().fit(known).write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
+def withdrawal_model(passing: DataFrame, path: str | None = None):
     """Fit on examples with a known outcome; score the latest snapshot's events."""
     examples = listing_examples(passing)
     known = examples.where(F.col("label").isNotNull())
-    model = withdrawal_pipeline().fit(known)
+    path = path or f"{work_root(passing.sparkSession, 'withdrawal')}/model"
+    model = fit_withdrawal(known, path)
     now = examples.where(F.col("snapshot") == F.col("_final"))
     scored = model.transform(now)
     from pyspark.ml.functions import vector_to_array

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapmart.operators.snapshots import passing_rows
 from snapmart.operators.star import current_rows
 from snapmart.plans import models
+from snapmart.session import work_root
 from snapmart.sources import tables
 
 
@@ -32,7 +33,7 @@ def test_withdrawal_model_beats_chance_on_held_out_ids(spark, data_dir):
     examples = models.listing_examples(passing_rows(tables.snapshots(spark, root)))
     known = examples.where(F.col("label").isNotNull()).withColumn("_h", F.abs(F.xxhash64("id")) % 5)
     train, test = known.where("_h != 0"), known.where("_h = 0")
-    model = models.withdrawal_pipeline().fit(train)
+    model = models.fit_withdrawal(train, work_root(spark, "test-model") + "/model")
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6
 
