@@ -387,3 +387,9 @@ def run_merge_preview(spark: SparkSession, root: str,
     staged = passing_rows(raw)
     open_rows = tables.history(spark, root).where(F.col("is_current"))
     return scd2.preview(open_rows, staged)
+
+
+def run_landing_discovery(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Landed CSV snapshot files of ``day`` (``yyyyMMdd``), or of every day when None."""
+    prepare(spark)
+    return discover(tables.landed_files(spark, root), day)

@@ -4,7 +4,7 @@ Replays fold many merges in sequence and have no plain-SQL statement here;
 they are tested against merging snapshot after snapshot instead.
 """
 
-from snapmart.plans.sql_fragments import HISTORY, LISTING, TRACKED, TYPED_CTES
+from snapmart.plans.sql_fragments import FOUND_CTE, HISTORY, LISTING, TRACKED, TYPED_CTES
 
 SNAPSHOT = "2025030100H_events.csv"
 LOAD_TS = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
@@ -53,3 +53,6 @@ SELECT s.file_id, s.row_no, s.id,
        ELSE 'unchanged' END AS action,
   coalesce(n.n_open, 0) AS n_open
 FROM s LEFT JOIN n ON n.id = s.id LEFT JOIN c ON c.file_id = s.file_id AND c.row_no = s.row_no"""
+
+LANDING_DISCOVERY = "WITH " + FOUND_CTE.strip() + """
+SELECT file_id, snapshot, path, size_bytes, modified_at FROM found"""

@@ -77,3 +77,16 @@ def test_compaction_keeps_history_and_ledger(spark, sf0001):
     assert store.ledger().count() == n_ledger
     loads.load_landed(spark, sf0001, store, "20250321", work)
     assert store.history().count() == n_history
+
+
+def test_discovery_of_one_day(spark):
+    # landing paths made up for the test
+    files = spark.createDataFrame([
+        (1, "landing/2025040500H_events.csv", 10), (2, "landing/2025040423H_events.csv", 10),
+        (3, "landing/archive/2025040501H_events.csv", 10), (4, "landing/20250405.txt", 10),
+        (5, "landing/2025040512H_events.csv/part-00000-a.csv", 1),
+        (6, "pages/r1/page-0001.json", 10)], "file_id long, path string, size_bytes long") \
+        .withColumn("modified_at", F.current_timestamp())
+    from snapmart.sources.landing import discover
+    got = sorted((r["file_id"], r["snapshot"]) for r in discover(files, "20250405").collect())
+    assert got == [(1, "2025040500H_events.csv"), (5, "2025040512H_events.csv")]
