@@ -247,19 +247,26 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
     return metrics
 
 
-def new_store(spark: SparkSession, history: DataFrame | None, path: str) -> HistoryStore:
+def new_store(spark: SparkSession, history: DataFrame | None, path: str,
+              base_path: str | None = None) -> HistoryStore:
+    """A history store at ``path`` starting from ``history`` (copied) or ``base_path`` (in place)."""
     store = HistoryStore(spark, path)
-    store.bootstrap(history)
+    store.bootstrap(history, base_path)
     return store
 
 
+def input_store(spark: SparkSession, root: str, path: str) -> HistoryStore:
+    """A history store at ``path`` starting from the ``event_history`` table under ``root``."""
+    return new_store(spark, None, path, base_path=tables.table_path(root, "event_history"))
+
+
 def replay_all(spark: SparkSession, root: str, reopen: str = "next_load",
                null_safe: bool = False, snapshots: list[str] | None = None,
                work: str | None = None) -> LoadResult:
     """Replay snapshots (default: every one in ``listing_snapshots``) into ``event_history``."""
     prepare(spark)
     work = work or work_root(spark, "replay")
-    store = new_store(spark, tables.history(spark, root), f"{work}/history")
+    store = input_store(spark, root, f"{work}/history")
     raw = tables.snapshots(spark, root)
     if snapshots is not None:
         raw = raw.where(F.col("snapshot").isin(snapshots))
@@ -325,7 +332,7 @@ def run_scd2_merge_conventional(spark: SparkSession, root: str,
 def _merge_single(spark, root, snapshot, reopen, null_safe) -> DataFrame:
     prepare(spark)
     work = work_root(spark, "merge")
-    store = new_store(spark, tables.history(spark, root), f"{work}/history")
+    store = input_store(spark, root, f"{work}/history")
     raw = tables.snapshots(spark, root).where(F.col("snapshot") == snapshot)
     staged = stage(raw, f"{work}/staged")
     if staged.n_rows(snapshot):
@@ -360,7 +367,7 @@ def run_load_history(spark: SparkSession, root: str, day: str = "20250320") -> D
     """Daily load: merge one day's landed snapshots and mark them consumed."""
     prepare(spark)
     work = work_root(spark, "load_history")
-    store = new_store(spark, tables.history(spark, root), f"{work}/history")
+    store = input_store(spark, root, f"{work}/history")
     load_landed(spark, root, store, day, work, staging_table=f"{work}/stg_events")
     return store.history()
 
@@ -369,7 +376,7 @@ def run_consume_once(spark: SparkSession, root: str) -> DataFrame:
     """Load every unconsumed snapshot, then run again: the ledger shows each file once."""
     prepare(spark)
     work = work_root(spark, "consume_once")
-    store = new_store(spark, tables.history(spark, root), f"{work}/history")
+    store = input_store(spark, root, f"{work}/history")
     load_landed(spark, root, store, None, work)
     steps = len(store.commits())
     load_landed(spark, root, store, None, work)

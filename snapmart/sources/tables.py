@@ -13,10 +13,14 @@ from snapmart.session import prepare
 TABLES = ("landed_files", "listing_pages", "listing_snapshots", "event_history")
 
 
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root``."""
     prepare(spark)
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(root, name))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
