@@ -286,8 +286,10 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
     with the merge; failed snapshots stay unconsumed for the next run.
     """
     files = discover(tables.landed_files(spark, root), day)
-    pending = files.join(store.ledger().select("path", "modified_at"),
-                         ["path", "modified_at"], "left_anti")
+    pending = (files.join(store.ledger().select("path", "modified_at"),
+                          ["path", "modified_at"], "left_anti")
+               .join(store.failed_files().select("path", "modified_at"),
+                     ["path", "modified_at"], "left_anti"))
     run = f"{work}/run-{store.next_step():06d}"
     pending.write.mode("overwrite").parquet(f"{run}/pending")
     pending = spark.read.parquet(f"{run}/pending")
@@ -313,7 +315,9 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
                          label=f"load-{day or 'all'}")
     result = LoadResult(store, metrics)
     if result.failed:
-        log.error("load run failed for %s", result.failed)
+        log.error("load run failed for %s; they stay unconsumed", result.failed)
+        store.record_failed(pending.where(F.col("snapshot").isin(result.failed))
+                            .withColumn("load_ts", F.lit(None).cast("timestamp")))
     return result
 
 

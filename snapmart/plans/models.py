@@ -95,15 +95,16 @@ def listing_examples(passing: DataFrame) -> DataFrame:
     gone = F.col("_next").isNotNull() & (F.col("date") >= snapshot_day("_next"))
     label = (F.when(F.col("_last") == F.col("_final"), F.lit(None).cast("double"))
              .when(gone, 1.0).otherwise(0.0))
+    def num(c):  # a missing value (NULL title, first listing undated) counts as 0
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+
     return (ex.where(F.col("date").isNotNull() & (F.col("days_to_event") >= 0))
             .select("snapshot", "id", "date", label.alias("label"), "_last", "_final",
-                    F.col("days_to_event").cast("double"), F.col("n_seen").cast("double"),
-                    F.col("n_versions").cast("double"), F.col("first_lead").cast("double"),
+                    num("days_to_event"), num("n_seen"), num("n_versions"), num("first_lead"),
                     F.col("_promoter").isNull().cast("double").alias("no_promoter"),
                     F.col("_time").isNull().cast("double").alias("no_time"),
                     F.col("_datetime").isNull().cast("double").alias("no_datetime"),
-                    F.col("title_length").cast("double"), F.col("upper_title").cast("double"),
-                    F.coalesce("venue_share", F.lit(0.0)).alias("venue_share")))
+                    num("title_length"), num("upper_title"), num("venue_share")))
 
 
 def withdrawal_pipeline() -> Pipeline:
