@@ -90,3 +90,17 @@ def test_discovery_of_one_day(spark):
     from snapmart.sources.landing import discover
     got = sorted((r["file_id"], r["snapshot"]) for r in discover(files, "20250405").collect())
     assert got == [(1, "2025040500H_events.csv"), (5, "2025040512H_events.csv")]
+
+
+def test_second_run_changes_nothing_on_odd_rows(spark, data_dir):
+    import os
+    odd = f"{data_dir}/odd"
+    if not os.path.isdir(odd):
+        return
+    work = work_root(spark, "test-ledger-odd")
+    store = loads.new_store(spark, None, f"{work}/history", base_path=tables.table_path(odd, "event_history"))
+    loads.load_landed(spark, odd, store, None, work)
+    history, steps = store.history(), len(store.commits())
+    second = loads.load_landed(spark, odd, store, None, work)
+    assert len(store.commits()) == steps and not second.metrics
+    assert store.history().exceptAll(history).count() == 0
