@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.nearest import nearest
+from snapmart.llm.packing import pack_documents
+from snapmart.llm.quality import judge_quality
 from snapmart.llm.repeats import remove_repeats
 from snapmart.llm.similar import similar_documents
+from snapmart.llm.url_filter import judge_addresses
 from snapmart.sources.tables import read_table
 
 WHITE_SPACE = "[ \\t\\n\\x0B\\f\\r]+"
+# Which addresses a crawl takes in: host, start of the path, verdict.
+ADDRESS_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -23,3 +37,31 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
     return similar_documents(read_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all vectors for every hundredth vector."""
+    return nearest(read_table(spark, root, "embeddings"), "vec_id % 100 = 0")
+
+
+def address_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a crawl may use each page, by the rules for its address."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return judge_addresses(pages, rules).drop("url")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Which piece of which document lies where in the packed training sequences."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    pieces = pack_documents(read_table(spark, root, "documents"), ranks,
+                            specials={"<|endoftext|>": 50256})
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts that describe each document's text, and whether it is good enough to keep."""
+    found = judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept", "rule")
