@@ -17,8 +17,11 @@ from snapmart.sources.tables import read_table
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 STAGES: list[tuple[str, Stage]] = [
+    ("toxicity", stages.drop_toxic),
     ("near duplicates", stages.drop_near_duplicates),
     ("repeated passages", stages.cut_repeated_passages),
+    ("source weights", stages.balance_sources),
+    ("packing", stages.pack_sequences),
 ]
 
 

@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.language_model import score_documents
+from snapmart.llm.mixing import mix_sources
 from snapmart.llm.nearest import nearest
 from snapmart.llm.packing import pack_documents
 from snapmart.llm.quality import judge_quality
 from snapmart.llm.repeats import remove_repeats
 from snapmart.llm.similar import similar_documents
+from snapmart.llm.toxicity import score_toxicity
 from snapmart.llm.url_filter import judge_addresses
 from snapmart.sources.tables import read_table
 
@@ -65,3 +68,27 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     found = judge_quality(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
     return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                         "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is under a word-count model and under a recurrent one."""
+    learn = "doc_id IS NULL OR crc32(CAST(doc_id AS STRING)) % 7 != 2"
+    return score_documents(read_table(spark, root, "documents"), learn)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic; a quarter of the labels is held out to test the scores."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 4
+    labels = read_table(spark, root, "labels").where(fold != 2)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return score_toxicity(docs, labels).select(
+        "doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def balanced_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Documents chosen so that layouts, languages and sources reach their weights, up to twice each."""
+    layout = F.when(F.col("text").contains(" | "), "table").otherwise("prose")
+    docs = read_table(spark, root, "documents").withColumn("domain", layout)
+    chosen = mix_sources(docs, ["domain", "lang", "source"], "size(split(text, ' '))", max_epochs=2,
+                         weights={"domain": {"prose": 9.0}, "lang": {"en": 2.0}})
+    return chosen.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.mixing import mix_sources
+from snapmart.llm.packing import pack_documents
 from snapmart.llm.repeats import remove_repeats
 from snapmart.llm.similar import similar_documents
+from snapmart.llm.toxicity import score_toxicity
+from snapmart.sources.tables import read_table
+
+WORDS = "size(split(text, ' '))"
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drop documents that the labels below ``root`` teach to be toxic."""
+    scored = score_toxicity(docs, read_table(spark, root, "labels"))
+    return scored.where("predicted = 0").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -16,10 +30,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     """
     groups = similar_documents(docs)
     spare = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti")
+    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document already holds; every document stays."""
     return remove_repeats(docs).withColumn(
         "n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+
+
+def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Take nine tenths of all words so that languages, and sources within them, weigh alike."""
+    return mix_sources(docs, ["lang", "source"], WORDS, budget_share=0.9).select(*docs.columns)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Tokenise the documents and pack them into training sequences."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return pack_documents(docs, ranks, specials={"<|endoftext|>": 50256})
