@@ -234,33 +234,28 @@ def connect(sets: list[np.ndarray], percent: int,
     length = np.bincount(lists)
     start = np.cumsum(length) - length
     begin = np.cumsum(size) - size
-    parent = list(range(len(sets)))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = x = parent[parent[x]]
-        return x
+    group = np.arange(len(sets))
 
     links = []
     for x in (range(len(sets)) if queries is None else queries.tolist()):
         mine = lists[begin[x]:begin[x] + size[x]]
         reach = -(-percent * size[x] // 100)
         by_length = np.argsort(length[mine], kind="stable")
-        # The longest lists are probed, fewer than T of them so that a match must show in the rest.
-        n_long = int(reach / (0.01 * np.log2(length[mine].max() + 1) + 1)) if len(sets) > 2 else 0
-        n_long = min(n_long, reach - 1)
-        short, long_ = mine[by_length[:size[x] - n_long]], by_length[size[x] - n_long:]
+        # The longest lists are probed, fewer than T of them so that a match shows in the rest.
+        # Merging by counting is cheap next to a probe, so only few lists are long ones.
+        n_long = min(int(reach / (np.log2(length[mine].max()) + 1)), reach - 1) if len(sets) > 2 else 0
+        short, long_ = np.split(mine[by_length], [size[x] - n_long])
         counts = length[short]
         at = np.repeat(start[short] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         seen = np.bincount(postings[at], minlength=len(sets))
         seen[x] = 0
-        frequent = sets[x][long_]
-        for y in np.flatnonzero(seen >= reach - n_long).tolist():
-            if root(x) == root(y):
-                continue
-            probe = np.minimum(np.searchsorted(sets[y], frequent), size[y] - 1)
-            common = int(seen[y] + np.count_nonzero(sets[y][probe] == frequent))
-            if 100 * common >= percent * (size[x] + size[y] - common):
+        near = np.flatnonzero((seen >= reach - n_long) & (group != group[x]))
+        common = seen[near]
+        for k in long_.tolist() if len(near) else ():
+            members = postings[start[k]:start[k] + length[k]]
+            common += members[np.minimum(np.searchsorted(members, near), length[k] - 1)] == near
+        for y in near[100 * common >= percent * (size[x] + size[near] - common)].tolist():
+            if group[x] != group[y]:
                 links.append((x, y))
-                parent[max(root(x), root(y))] = min(root(x), root(y))
-    return links, [root(x) for x in range(len(sets))]
+                group[group == group[y]] = group[x]
+    return links, group.tolist()
