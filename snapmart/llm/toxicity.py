@@ -64,7 +64,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, d
     docs.select(F.col(doc_id).alias("_key"), F.col(text).alias("text")).mapInArrow(
         _count_hits(*terms), "_key long, " + ", ".join(f"{n} double" for n in names)).write.parquet(path)
     votes = spark.read.parquet(path)
-    model = _classifier(votes, sample, names)
+    model = _classifier(votes, sample, names, f"{path}-weighted")
     weights, bias = model.coefficients.toArray(), float(model.intercept)
     schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType()),
                            T.StructField("predicted", T.IntegerType())])
@@ -146,7 +146,7 @@ def _count_hits(terms: np.ndarray, lists: np.ndarray) -> Callable:
     return run
 
 
-def _classifier(votes: DataFrame, sample: DataFrame, names: list[str]):
+def _classifier(votes: DataFrame, sample: DataFrame, names: list[str], path: str):
     """A logistic regression on the label model's posteriors, over all texts."""
     pattern = sum((F.col(n) > 0).cast("int") * (1 << k) for k, n in enumerate(names))
     votes = votes.withColumn("pattern", pattern)
@@ -159,7 +159,10 @@ def _classifier(votes: DataFrame, sample: DataFrame, names: list[str]):
     label = F.element_at(F.create_map(*[F.lit(x) for r, p in zip(counts, belief, strict=True)
                                         for x in (r["pattern"], float(p))]), F.col("pattern"))
     # A text counts as toxic with its posterior's weight, and as clean with the rest.
-    rows = votes.select(*names, label.alias("p")).groupBy(*names, "p").agg(F.count("p").alias("n"))
+    # Equal votes become one row; read back, they lie in few partitions for the many passes over them.
+    votes.select(*names, label.alias("p")).groupBy(*names, "p").agg(
+        F.count("p").alias("n")).write.parquet(path)
+    rows = votes.sparkSession.read.parquet(path)
     rows = rows.select(*names, F.explode(F.array(
         F.struct(F.lit(1.0).alias("label"), (F.col("p") * F.col("n")).alias("weight")),
         F.struct(F.lit(0.0).alias("label"), ((1 - F.col("p")) * F.col("n")).alias("weight")))).alias("x"))
