@@ -32,12 +32,6 @@ def hour_stamp(ts: Column | str) -> Column:
     return F.date_format(ts, "yyyyMMddHH'H'")
 
 
-def snapshot_name(ts: Column | str) -> Column:
-    """Full snapshot name ``<yyyyMMddHH>H_events.csv`` of a run time."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.concat(F.date_format(ts, "yyyyMMddHH"), F.lit(SNAPSHOT_SUFFIX))
-
-
 def snapshot_load_ts(name: Column | str) -> Column:
     """Load time of a snapshot: the UTC hour encoded in its name."""
     name = F.col(name) if isinstance(name, str) else name
@@ -54,9 +48,3 @@ def snapshot_day(name: Column | str) -> Column:
 def load_ts_of(name: str) -> datetime:
     """Driver-side load time of a snapshot name, as an aware UTC datetime."""
     return datetime.strptime(name[:10], "%Y%m%d%H").replace(tzinfo=timezone.utc)
-
-
-def utc_date(ts: Column | str) -> Column:
-    """Calendar date of an instant in UTC (the session zone)."""
-    ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(ts)

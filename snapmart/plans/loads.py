@@ -27,7 +27,7 @@ from snapmart.functions.dates import load_ts_of
 from snapmart.functions.typing import type_listing
 from snapmart.operators import scd2, scd2_fold
 from snapmart.schemas import HISTORY_COLUMNS, LISTING_COLUMNS, TRACKED_COLUMNS
-from snapmart.session import prepare, work_root
+from snapmart.session import path_exists, prepare, work_root
 from snapmart.sources import tables
 from snapmart.sources.history_store import HistoryStore
 from snapmart.sources.landing import discover
@@ -114,10 +114,6 @@ def stage(raw: DataFrame, path: str) -> Staged:
     return Staged(spark, path, counts)
 
 
-def _empty_stage(spark: SparkSession, path: str) -> Staged:
-    return Staged(spark, path, {})
-
-
 def merge_one(store: HistoryStore, staged: Staged, snapshot: str,
               reopen: str = "next_load", null_safe: bool = False,
               consumed: DataFrame | None = None) -> dict:
@@ -256,8 +252,9 @@ def new_store(spark: SparkSession, history: DataFrame | None, path: str,
 
 
 def input_store(spark: SparkSession, root: str, path: str) -> HistoryStore:
-    """A history store at ``path`` starting from the ``event_history`` table under ``root``."""
-    return new_store(spark, None, path, base_path=tables.table_path(root, "event_history"))
+    """A history store at ``path`` starting from ``event_history`` under ``root``, or empty without it."""
+    base = tables.table_path(root, "event_history")
+    return new_store(spark, None, path, base_path=base if path_exists(spark, base) else None)
 
 
 def replay_all(spark: SparkSession, root: str, reopen: str = "next_load",
@@ -296,15 +293,14 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
     names = sorted(r["snapshot"] for r in pending.select("snapshot").distinct().collect())
     if not names:
         return LoadResult(store, [])
-    raw = (tables.snapshots(spark, root).drop("snapshot")
+    raw = (tables.snapshots(spark, root).where(F.col("snapshot").isin(names)).drop("snapshot")
            .join(pending.select("file_id", "snapshot"), "file_id"))
     staged = stage(raw, f"{run}/staged")
     if staging_table:
-        # each snapshot replaces the staging table in name order; only the end
-        # state (the last passing snapshot) is written
-        passing = [s for s in names if staged.passes(s) and staged.n_rows(s)]
-        if passing:
-            staged.rows(passing[-1]).drop("_rk").write.mode("overwrite").parquet(staging_table)
+        # Each snapshot replaces the one before it in the staging table.
+        for name in names:
+            if staged.passes(name) and staged.n_rows(name):
+                staged.rows(name).drop("_rk").write.mode("overwrite").parquet(staging_table)
 
     def consumed(merged):
         return (pending.where(F.col("snapshot").isin(merged))

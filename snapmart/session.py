@@ -3,12 +3,11 @@
 Jobs write their tables and intermediate versions under the folder the cluster
 names in ``spark.checkpoint.dir`` so every executor sees them and a lost
 executor can be replaced without losing state.  Only when that setting is
-missing (a laptop or a unit test) does :func:`work_root` pick a private folder.
+missing does :func:`work_root` use a folder in the warehouse, which is shared too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,11 +47,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster; set a private one if unset."""
+    """The shared checkpoint folder of the cluster; one in the warehouse if none is set."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="snapmart-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     elif not sc.getCheckpointDir():

@@ -104,3 +104,8 @@ def test_second_run_changes_nothing_on_odd_rows(spark, data_dir):
     second = loads.load_landed(spark, odd, store, None, work)
     assert len(store.commits()) == steps and not second.metrics
     assert store.history().exceptAll(history).count() == 0
+
+
+def test_first_load_creates_the_history(spark, sf0001, tmp_path):
+    store = loads.input_store(spark, str(tmp_path / "no-tables"), str(tmp_path / "history"))
+    assert store.history().count() == 0 and len(store.history().columns) == 18
