@@ -101,7 +101,7 @@ def stage(raw: DataFrame, path: str) -> Staged:
     the raw rows are scanned once.
     """
     spark = raw.sparkSession
-    typed = type_listing(tables.spread(raw, "file_id", "row_no"), keep=["snapshot", "file_id", "row_no"])
+    typed = type_listing(raw, keep=["snapshot", "file_id", "row_no"])
     (typed.withColumn("_rk", F.concat_ws(":", F.col("snapshot"),
                                          F.monotonically_increasing_id().cast("string")))
      .sortWithinPartitions("snapshot")
@@ -274,6 +274,21 @@ def replay_all(spark: SparkSession, root: str, reopen: str = "next_load",
     return LoadResult(store, metrics)
 
 
+def finish_run(store: HistoryStore, metrics: list[dict], label: str, files: DataFrame) -> LoadResult:
+    """Record how a run over ``files`` ended; a failed snapshot fails the run.
+
+    Files of failed snapshots stay out of the ledger and are kept apart, so
+    later runs do not retry them against a newer history.
+    """
+    result = LoadResult(store, metrics)
+    if result.failed:
+        log.error("run %s failed for %s; they stay unconsumed", label, result.failed)
+        store.record_failed(files.where(F.col("snapshot").isin(result.failed))
+                            .withColumn("load_ts", F.lit(None).cast("timestamp")))
+    store.record_run(label, result.failed)
+    return result
+
+
 def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str | None,
                 work: str, staging_table: str | None = None) -> LoadResult:
     """One run of the load job: merge the unconsumed snapshot files of ``day``.
@@ -309,12 +324,7 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
 
     metrics = merge_many(store, staged, names, consumed=consumed, work=f"{run}/fold",
                          label=f"load-{day or 'all'}")
-    result = LoadResult(store, metrics)
-    if result.failed:
-        log.error("load run failed for %s; they stay unconsumed", result.failed)
-        store.record_failed(pending.where(F.col("snapshot").isin(result.failed))
-                            .withColumn("load_ts", F.lit(None).cast("timestamp")))
-    return result
+    return finish_run(store, metrics, f"load-{day or 'all'}", pending)
 
 
 def run_scd2_merge(spark: SparkSession, root: str,

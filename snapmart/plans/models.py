@@ -83,13 +83,18 @@ def listing_examples(passing: DataFrame) -> DataFrame:
            .withColumn("first_lead", F.first(F.datediff("date", day)).over(upto))
            .withColumn("days_to_event", F.datediff("date", day))
            .withColumn("_last", F.max("snapshot").over(Window.partitionBy("id"))))
-    n_rows = rows.count()
-    shares = rows.groupBy("venue").agg((F.count(F.lit(1)) / F.lit(max(n_rows, 1))).alias("venue_share"))
+    # The venue's share of all rows up to and including each snapshot; totals are one row per snapshot.
+    upto_venue = Window.partitionBy("venue").orderBy("snapshot")
+    totals = (rows.groupBy("snapshot").agg(F.count(F.lit(1)).alias("_all"))
+              .withColumn("_all", F.sum("_all").over(Window.orderBy("snapshot"))))
+    shares = (rows.groupBy("venue", "snapshot").agg(F.count(F.lit(1)).alias("_own"))
+              .withColumn("_own", F.sum("_own").over(upto_venue)).join(totals, "snapshot")
+              .select("venue", "snapshot", (F.col("_own") / F.col("_all")).alias("venue_share")))
     names = passing.select("snapshot").distinct()
     # one row per snapshot name: a small side, and a window over a handful of rows
     seq = names.withColumn("_next", F.lead("snapshot").over(Window.orderBy("snapshot")))
     final = names.agg(F.max("snapshot")).first()[0]
-    ex = (per.join(shares, "venue", "left")
+    ex = (per.join(shares, ["venue", "snapshot"], "left")
           .join(F.broadcast(seq.select(F.col("snapshot").alias("_last"), "_next")), "_last", "left")
           .withColumn("_final", F.lit(final)))
     gone = F.col("_next").isNotNull() & (F.col("date") >= snapshot_day("_next"))
@@ -160,14 +165,22 @@ def weekly_volume(passing: DataFrame) -> DataFrame:
 
 
 def trend_forecast(weekly: DataFrame, weeks_ahead: int = 4) -> DataFrame:
-    """Least-squares line per city through (week index, listings), extended ``weeks_ahead`` weeks."""
+    """Least-squares line per city through (week, listings), for the weeks after the latest one.
+
+    A city's line starts with its first week; later weeks of the feed without
+    the city count as 0 listings.  Weeks in which no city was listed are no data.
+    """
     origin = F.lit("1970-01-04").cast("date")  # a Sunday
     x = (F.datediff("week_start", origin) / 7).cast("double")
     pts = weekly.select("city", x.alias("x"), F.col("listings").alias("y"))
+    # Sums over each week and all later ones, one row per week.
+    later = Window.orderBy(F.desc("x"))
+    weeks = pts.select("x").distinct().select(
+        "x", F.count(F.lit(1)).over(later).alias("n_weeks"), F.sum("x").over(later).alias("sx"),
+        F.sum(F.col("x") * F.col("x")).over(later).alias("sxx"), F.max("x").over(later).alias("last_x"))
     fit = pts.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_weeks"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("x").alias("last_x"))
+        F.min("x").alias("x"), F.sum("y").alias("sy"),
+        F.sum(F.col("x") * F.col("y")).alias("sxy")).join(weeks, "x")
     denom = F.col("n_weeks") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n_weeks") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
                    ).otherwise(F.lit(0.0))

@@ -23,21 +23,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread ``df`` over the cluster's cores when its scan yields fewer splits.
-
-    A small table stored as one row group is read by one task; costly per-row
-    work (JSON parsing, typing before a write) then runs single-threaded.
-    Rows are hash-partitioned on ``keys``, which needs no sort, unlike a
-    round-robin split.  Large inputs split into far more partitions than cores
-    and are returned unchanged, so no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys) if keys else df.repartition(cores)
-    return df
-
-
 def history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "event_history")
 

@@ -109,3 +109,11 @@ def test_second_run_changes_nothing_on_odd_rows(spark, data_dir):
 def test_first_load_creates_the_history(spark, sf0001, tmp_path):
     store = loads.input_store(spark, str(tmp_path / "no-tables"), str(tmp_path / "history"))
     assert store.history().count() == 0 and len(store.history().columns) == 18
+
+
+def test_a_failed_snapshot_fails_the_run(spark, sf0001, tmp_path):
+    store = loads.input_store(spark, sf0001, str(tmp_path / "history"))
+    result = loads.load_landed(spark, sf0001, store, None, str(tmp_path))
+    run = store.runs().first()
+    assert run["status"] == ("failed" if result.failed else "succeeded")
+    assert sorted(run["failed_snapshots"]) == sorted(result.failed)

@@ -28,11 +28,14 @@ def test_events_by_type_equals_python_count(spark, sf001):
     assert got == {k: (len(ids[k]), rows[k]) for k in rows}
 
 
-def test_withdrawal_model_beats_chance_on_held_out_ids(spark, data_dir):
+def test_withdrawal_model_beats_chance_on_later_snapshots(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     examples = models.listing_examples(passing_rows(tables.snapshots(spark, root)))
-    known = examples.where(F.col("label").isNotNull()).withColumn("_h", F.abs(F.xxhash64("id")) % 5)
-    train, test = known.where("_h != 0"), known.where("_h = 0")
+    known = examples.where(F.col("label").isNotNull())
+    names = sorted(r[0] for r in known.select("snapshot").distinct().collect())
+    cut = names[len(names) * 3 // 5]
+    # What was known at the cut: outcomes of events that had left the feed by then.
+    train, test = known.where(F.col("_last") < cut), known.where(F.col("snapshot") >= cut)
     model = models.fit_withdrawal(train, work_root(spark, "test-model") + "/model")
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
     assert auc > 0.6
@@ -54,3 +57,28 @@ def test_trend_forecast_extends_a_straight_line(spark):
     got = sorted((r["week_start"], round(r["forecast_listings"], 6))
                  for r in models.trend_forecast(weekly, 2).collect())
     assert got == [(start + dt.timedelta(weeks=6), 130.0), (start + dt.timedelta(weeks=7), 135.0)]
+
+
+def test_forecast_starts_after_the_latest_week_and_counts_empty_weeks(spark):
+    # made-up series: one city leaves the feed after two weeks
+    start = dt.date(2025, 3, 2)
+    rows = [("Utrecht", start + dt.timedelta(weeks=i), 10.0) for i in range(4)]
+    rows += [("Delft", start + dt.timedelta(weeks=i), 6.0) for i in range(2)]
+    weekly = spark.createDataFrame(rows, "city string, week_start date, listings double")
+    got = {r["city"]: (r["week_start"], r["n_weeks"], round(r["forecast_listings"], 6))
+           for r in models.trend_forecast(weekly, 1).collect()}
+    after = start + dt.timedelta(weeks=4)
+    assert got == {"Utrecht": (after, 4, 10.0), "Delft": (after, 4, 0.0)}
+
+
+def test_forecast_of_held_back_weeks_beats_the_mean_of_all_cities(spark, data_dir):
+    weekly = models.weekly_volume(passing_rows(tables.snapshots(spark, f"{data_dir}/sf0.1"))).collect()
+    weeks = sorted({r["week_start"] for r in weekly})
+    past = [r for r in weekly if r["week_start"] < weeks[-2]]
+    mean = sum(r["listings"] for r in past) / len(past)
+    forecast = {(r["city"], r["week_start"]): r["forecast_listings"] for r in models.trend_forecast(
+        spark.createDataFrame(past, "city string, week_start date, listings double"), 2).collect()}
+    held = [(r["listings"], forecast[r["city"], r["week_start"]]) for r in weekly
+            if (r["city"], r["week_start"]) in forecast]
+    assert held
+    assert sum(abs(y - f) for y, f in held) < sum(abs(y - mean) for y, _ in held)
