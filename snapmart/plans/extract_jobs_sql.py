@@ -78,8 +78,9 @@ HORIZON_FILTER = "WITH " + _RECORDS + "," + _HORIZON + f"\nSELECT {_RECORD_COLUM
 EXTRACT_SNAPSHOT = "WITH " + _RECORDS + "," + _HORIZON + """,
 named AS (SELECT *, strftime(timezone('UTC', started_at), '%Y%m%d%H') || 'H_events.csv' AS snapshot
           FROM horizon),
-winner AS (SELECT snapshot, arg_max(request_id, started_at) AS request_id
-           FROM (SELECT DISTINCT snapshot, request_id, started_at FROM named) GROUP BY snapshot)
+winner AS (SELECT arg_max(request_id, first_fetch) AS request_id
+           FROM (SELECT request_id, min(fetched_at) AS first_fetch FROM listing_pages GROUP BY request_id)
+           GROUP BY date_trunc('hour', first_fetch))
 SELECT snapshot, CAST(row_number() OVER (PARTITION BY request_id ORDER BY page_number, position) AS BIGINT)
          AS row_no,
        nullif(id, '') AS id, nullif(name, '') AS name, nullif(url, '') AS url,
