@@ -31,6 +31,7 @@ from snapmart.operators.components import connected_components
 from snapmart.session import work_root
 
 BLOCK_ROWS = 1000
+COPIES = 16
 ASK = "_range int, _slice int, keys binary, counts binary"
 REPLY = "_slice int, _range int, classes binary"
 SETS = "doc_id long, n_shingles long, node binary, shingles binary, rare array<long>"
@@ -61,14 +62,29 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80, doc_id
     sets.write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     links = _links(sets, percent, f"{work}/links")
-    members = sets.where("node IS NOT NULL").select("node", "doc_id")
-    label = connected_components(members.select("node").distinct(), links)
-    least = members.join(label, "node").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_node = label.join(least, "component").select("node", "component_id")
-    return sets.select("doc_id", "n_shingles", "node").join(by_node, "node", "left").select(
+    copy = F.pmod(F.xxhash64("doc_id"), F.lit(COPIES)).alias("copy")
+    return sets.select("doc_id", "n_shingles", "node", copy).join(
+        _groups(sets, links), ["node", "copy"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, copy, component_id)`` of each set that several documents hold or that has links.
+
+    Each row is there once for every ``copy``, so that the documents of a set
+    held by a large part of the corpus are not all joined in one task.
+    """
+    held = sets.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("least"), F.count("doc_id").alias("n"))
+    linked = links.select("src").union(links.select("dst")).distinct().toDF("node")
+    grouped = (held.join(connected_components(linked, links), "node", "left")
+               .where("n > 1 OR component IS NOT NULL")
+               .select("node", "least", F.coalesce("component", "node").alias("component")))
+    least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return grouped.join(least, "component").select(
+        "node", "component_id", F.explode(F.expr(f"sequence(0L, {COPIES - 1}L)")).alias("copy"))
+
+
 def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
     """Links that connect all documents of a component, between classes of equal sets."""
     spark = sets.sparkSession
