@@ -129,7 +129,8 @@ def merge_one(store: HistoryStore, staged: Staged, snapshot: str,
         "_rk", F.concat(F.lit(f"{store.next_step()}:"), F.col("_rk")))
     merged = scd2.merge(store.open_rows(), rows, load_ts, reopen=reopen, null_safe=null_safe)
     ok, values = store.write_step(merged, scd2.merge_metrics(), snapshot,
-                                  accept=lambda m: m["n_conflicts"] == 0, consumed=consumed)
+                                  accept=lambda m: m["n_conflicts"] == 0, consumed=consumed,
+                                  positions={snapshot: 0})
     if not ok:
         log.warning("merge of %s rejected: %s open versions changed by different rows",
                     snapshot, values["n_conflicts"])
@@ -162,7 +163,7 @@ def _rejected_snapshots(open_rows: DataFrame, rows: DataFrame, snapshots: list[s
     rejected: set[str] = set()
     while True:
         live = [s for s in snapshots if s not in rejected]
-        found = sorted(c["_conflict"] for c in
+        found = sorted(c["_closed"] for c in
                        scd2_fold.conflicts(scd2_fold.fold_merge(o, r, live, reopen, null_safe))
                        .collect())
         if not found:
@@ -179,7 +180,7 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
     """Merge ``snapshots`` in name order (or as given) as one committed step.
 
     Equivalent to merging them one at a time: failed snapshots are skipped and
-    reported.  ``consumed(merged_names)`` returns the ledger rows to commit
+    reported, and the store can return the history after each snapshot.  ``consumed(merged_names)`` returns the ledger rows to commit
     with the step.
     """
     spark = store.spark
@@ -205,24 +206,20 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
         folded = spark.read.parquet(out)
         if not scd2_fold.conflicts(folded).isEmpty():
             raise RuntimeError("fold found a rejected merge the probe missed")
-        per_seq = {r["_s"]: (r["ins"], r["cls"]) for r in folded.groupBy(
-            F.col("_opened").alias("_s")).agg(F.sum("_mult").alias("ins"),
-                                              F.lit(0).alias("cls")).collect() if r["_s"] >= 0}
-        closed = {r["_s"]: r["cls"] for r in folded.where(F.col("_closed") >= 0).groupBy(
-            F.col("_closed").alias("_s")).agg(F.sum("_mult").alias("cls")).collect()}
+        opened, closed = ({r[0]: r[1] for r in folded.groupBy(by).agg(F.sum("_copies")).collect()}
+                          for by in ("_opened", "_closed"))  # one row per snapshot
         nulls = {r["snapshot"]: r["n"] for r in rows.where(
             F.col("id").isNull() & F.col("snapshot").isin(live)).groupBy("snapshot").agg(
             F.count(F.lit(1)).alias("n")).collect()}
-        history = scd2_fold.union_all([
-            scd2_fold.to_history(folded).drop("_opened", "_closed"),
-            open_rows.where(F.col("id").isNull()).select(*HISTORY_COLUMNS),
-            scd2_fold.null_id_inserts(rows, live).drop("snapshot"),
-        ])
+        history = scd2_fold.to_history(folded)
+        for more in (open_rows.where(F.col("id").isNull()).select(*HISTORY_COLUMNS),
+                     scd2_fold.null_id_inserts(rows, live)):
+            history = history.unionByName(more, allowMissingColumns=True)
     else:
-        live, per_seq, closed, nulls = [], {}, {}, {}
+        live, opened, closed, nulls = [], {}, {}, {}
         history = open_rows.select(*HISTORY_COLUMNS)
     merged = [s for s in order if s not in rejected]
-    metrics, n_open = [], n_open_before
+    metrics, n_open, seq, positions = [], n_open_before, -1, {}
     for s in snapshots:
         row = dict(snapshot=s, load_ts=load_ts_of(s), n_staged=staged.n_rows(s),
                    n_closed=0, n_inserted=0)
@@ -231,15 +228,17 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
         elif s in rejected:
             metrics.append(dict(row, status=FAILED_MERGE, n_open_after=n_open))
         else:
-            seq = live.index(s) if s in live else None
-            ins = (per_seq.get(seq, (0, 0))[0] if seq is not None else 0) + nulls.get(s, 0)
-            cls = closed.get(seq, 0) if seq is not None else 0
+            has_rows = staged.n_rows(s) > 0
+            seq += has_rows
+            ins = opened.get(seq, 0) + nulls.get(s, 0) if has_rows else 0
+            cls = closed.get(seq, 0) if has_rows else 0
             n_open = n_open - cls + ins
             metrics.append(dict(row, status=MERGED, n_closed=cls, n_inserted=ins,
                                 n_open_after=n_open))
+        positions[s] = seq
     ledger_rows = consumed(merged) if consumed else None
     if merged:
-        store.write_step(history, [], label, consumed=ledger_rows)
+        store.write_step(history, [], label, consumed=ledger_rows, positions=positions)
     return metrics
 
 

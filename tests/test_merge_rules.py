@@ -117,6 +117,9 @@ def test_fold_equals_one_merge_after_another(spark, sf0001):
         b = loads.new_store(spark, tables.history(spark, sf0001), f"{work}/b")
         for n in names:
             loads.merge_one(b, staged, n, reopen, null_safe)
+            if n in names[2:9:3]:  # the history in between can be read from either store
+                now, then = b.history(), a.history_after(n)
+                assert now.exceptAll(then).count() == 0 and then.exceptAll(now).count() == 0
         ha, hb = a.history(), b.history()
         assert ha.exceptAll(hb).count() == 0 and hb.exceptAll(ha).count() == 0
 
@@ -132,3 +135,18 @@ def test_closed_rows_never_change_and_flags_agree(spark, sf0001):
     merged = [m for m in result.metrics if m["status"] == loads.MERGED]
     for prev, cur in zip(merged, merged[1:]):
         assert cur["n_open_after"] == prev["n_open_after"] - cur["n_closed"] + cur["n_inserted"]
+
+
+def test_history_after_each_snapshot(spark):
+    work = work_root(spark, "test-after")
+    raw = raw_rows(spark, [(NAMES[0], [("a", "A", "X")]), (NAMES[1], [("a", "A2", "X")]),
+                           (NAMES[2], [("a", "A2", "X"), (None, "N", "X")])])
+    store = loads.new_store(spark, None, f"{work}/history")
+    loads.merge_many(store, loads.stage(raw, f"{work}/staged"), NAMES, work=f"{work}/fold")
+    closed = ("a", "A", "X", T1, T2, False)
+    assert state(store.history_after(NAMES[0])) == Counter([("a", "A", "X", T1, None, True)])
+    assert state(store.history_after(NAMES[1])) == Counter([closed])
+    assert state(store.history_after(NAMES[2])) == Counter(
+        [closed, ("a", "A2", "X", T3, None, True), (None, "N", "X", T3, None, True)])
+    with pytest.raises(ValueError):
+        store.history_after("2024010100H_events.csv")
