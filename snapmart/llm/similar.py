@@ -34,7 +34,8 @@ BLOCK_ROWS = 1000
 COPIES = 16
 ASK = "_range int, _slice int, keys binary, counts binary"
 REPLY = "_slice int, _range int, classes binary"
-SETS = "doc_id long, n_shingles long, node binary, shingles binary, rare array<long>"
+SETS = ("doc_id long, n_shingles long, node binary, lone boolean, shingles binary, "
+        "rare array<long>")
 LINKS = "src binary, dst binary, block binary"
 
 
@@ -90,12 +91,11 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
     spark = sets.sparkSession
     # The hash of a set stands for all documents that hold it, so exact copies are searched once.
     posts = (sets.where(F.size("rare") > 0)
-             .select("node", F.explode("rare").alias("shingle")).distinct())
+             .select("node", "lone", F.explode("rare").alias("shingle")).distinct())
     centre = (posts.groupBy("shingle").agg(F.min("node").alias("block"), F.count("node").alias("n"))
               .where("n > 1").drop("n"))
-    member = posts.join(centre, "shingle").select("block", "node").distinct()
-    parts = (member.groupBy("block").agg(F.count("node").alias("n"))
-             .select("block", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("parts")))
+    member = posts.join(centre, "shingle").select("block", "node", "lone").distinct()
+    parts = _parts(member, "parts")
     # A block too large for one task is dealt over parts; its centre goes to each of them.
     placed = member.join(parts, "block").withColumn("part", F.explode(
         F.when(F.col("node") == F.col("block"), F.sequence(F.lit(0), F.col("parts") - 1))
@@ -109,18 +109,39 @@ def _links(sets: DataFrame, percent: int, path: str) -> DataFrame:
     # Members of a dealt block that did not reach its centre may match members of other parts.
     left = found.where("block IS NOT NULL").select("block", F.col("src").alias("node"))
     if not left.isEmpty():
-        query = left.join(parts, "block").withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        asked = query.join(shingles, "node").select(
-            "block", "part", "node", "shingles", F.lit(True).alias("ask"))
-        against = rows.join(left.select("block").distinct(), "block", "left_semi")
-        both = against.withColumn("ask", F.lit(False)).unionByName(asked)
-        more = both.groupBy("block", "part").applyInArrow(_search(percent, True), LINKS)
+        asking = left.join(sets.select("node", "lone").distinct(), "node")
+        members = member.join(left.select("block").distinct(), "block", "left_semi")
+        # Two lone sets never match, so these only meet the others.
+        pairs = _crossed(asking.where("NOT lone"), members).withColumn("lone", F.lit(False)).union(
+            _crossed(asking.where("lone"), members.where("NOT lone")).withColumn("lone", F.lit(True)))
+        more = pairs.join(shingles, "node").groupBy("block", "lone", "asking", "part").applyInArrow(
+            _search(percent, True), LINKS)
         more.write.mode("append").parquet(path)
         found = spark.read.parquet(path)
     return found.where("dst IS NOT NULL").select("src", "dst")
 
 
+def _parts(rows: DataFrame, name: str) -> DataFrame:
+    """Over how many parts the rows of each block are dealt."""
+    return rows.groupBy("block").agg(F.ceil(F.count("node") / BLOCK_ROWS).cast("int").alias(name))
+
+
+def _crossed(asking: DataFrame, members: DataFrame) -> DataFrame:
+    """Groups in which each asking set of a block meets each member of it.
+
+    Both sides are dealt over parts and each pair of parts is a group of its
+    own, so no group grows with its block.
+    """
+    parts = _parts(asking, "askers").join(_parts(members, "parts"), "block")
+    dealt = F.xxhash64("node")
+    return asking.join(parts, "block").select(
+        "block", F.pmod(dealt, "askers").cast("int").alias("asking"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node",
+        F.lit(True).alias("ask")).union(members.join(parts, "block").select(
+            "block", F.explode(F.sequence(F.lit(0), F.col("askers") - 1)).alias("asking"),
+            F.pmod(dealt, "parts").cast("int").alias("part"), "node", F.lit(False).alias("ask")))
+
+
 def shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, sorted, and the text each belongs to."""
     hashes, owner, count = words.hashes(), words.owner(), np.diff(words.bounds)
@@ -198,8 +219,13 @@ def _shingle_sets(width: int, percent: int, ranges: int) -> Callable:
         has = valid & (size > 0)
         nodes = [one[i].tobytes() + two[i].tobytes() if has[i] else None for i in range(len(size))]
         searched = np.diff(rare_bounds) > 0
+        # Shingles found nowhere else lie in the union with any other set, never in the common part.
+        # With more than this share of them in both sets, no pair reaches ``percent``.
+        alone = np.bincount(text[frequency == 0], minlength=len(size))
+        lone = (100 + percent) * alone > (100 - percent) * size
         return pa.table({
             "doc_id": ids, "n_shingles": pa.array(size, pa.int64()), "node": binary(nodes),
+            "lone": pa.array(lone),
             "shingles": binary([packed[bounds[i]:bounds[i + 1]].tobytes() if searched[i] else None
                                 for i in range(len(size))]),
             "rare": pa.ListArray.from_arrays(pa.array(rare_bounds, pa.int32()),

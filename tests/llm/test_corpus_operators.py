@@ -99,6 +99,32 @@ def test_similar_documents_equal_brute_force(spark, docs, monkeypatch):
     assert similar.similar_documents(_empty(spark)).count() == 0
 
 
+def test_letters_from_one_template_are_compared_in_small_groups(spark, monkeypatch):
+    # Made-up letters: a shared template and an ending of their own; every tenth repeats the
+    # ending of the letter before it but for the last word.
+    template = " ".join(f"t{k}" for k in range(100))
+
+    def ending(n):
+        source = n - 1 if n % 10 == 0 else n
+        return " ".join(f"e{source}x{k}" for k in range(15)) + f" last{n}"
+    search = similar._search
+
+    def limited(percent, answers_only):
+        inner = search(percent, answers_only)
+
+        def run(table):
+            if table.num_rows > 100:
+                raise ValueError(f"{table.num_rows} sets in one group")
+            return inner(table)
+        return run
+    monkeypatch.setattr(similar, "_search", limited)
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 20)
+    letters = spark.createDataFrame([(n, f"{template} {ending(n)}") for n in range(1, 401)],
+                                    "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in similar.similar_documents(letters).collect()}
+    assert got == {n: n - 1 if n % 10 == 0 else n for n in range(1, 401)}
+
+
 def test_connect_finds_every_component():
     rng = np.random.default_rng(3)
     base = np.arange(100, dtype=np.uint64)
