@@ -5,7 +5,8 @@ the root down: children share their parent's budget by weight, and what a child
 cannot fill, with all its documents read ``max_epochs`` times, goes to its
 siblings first.  Only when a whole subtree is full does the rest reach the
 subtree's siblings.  A leaf then takes its documents in seeded order, epoch by
-epoch, until its budget is used.
+epoch, until its budget is used.  With ``min_epochs`` no document is left out:
+weights then only decide which sources are repeated.
 
 The order is never sorted as a whole: documents are counted in buckets of their
 hash, and only the bucket in which the budget runs out is looked at in detail.
@@ -23,14 +24,15 @@ BUCKET_BITS = 10
 
 def mix_sources(docs: DataFrame, levels: list[str], tokens: str, budget_share: float = 1.0,
                 max_epochs: int = 1, weights: dict[str, dict[str, float]] | None = None,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, min_epochs: int = 0) -> DataFrame:
     """``docs`` plus ``epoch`` (from 1) and ``n_tokens``; a document comes once per epoch that takes it.
 
     ``levels`` are the columns of the tree from the root down, ``tokens`` an SQL
     expression for a document's tokens.  The budget is ``budget_share`` of all
     tokens.  ``weights[level][value]`` is a child's weight among its siblings, 1
     where none is given; a weight of 0 leaves the child out.  The last document
-    of a leaf may exceed its budget.
+    of a leaf may exceed its budget.  Every other leaf is read ``min_epochs`` times
+    at least, for which the budget must suffice.
 
     A NULL level value is a child of its own, with the name NULL in ``weights``.
     Documents without tokens are taken as long as their leaf has budget left.
@@ -44,7 +46,8 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: str, budget_share: f
     work = work_root(docs.sparkSession, "mixing")
     leaves = _stored(docs.groupBy(*place).agg(F.sum("n_tokens").alias("held")), f"{work}/leaves")
     total = leaves.agg(F.sum("held")).first()[0] or 0
-    plan = _share(leaves, names, levels, total * budget_share, max_epochs, weights or {})
+    plan = _share(leaves, names, levels, total * budget_share, (min_epochs, max_epochs),
+                  weights or {})
     # Whole epochs first; what is left of the budget takes part of the next.
     plan = plan.withColumn("whole", F.least(F.coalesce(F.floor(F.try_divide("budget", "held")), F.lit(0)),
                                             F.lit(max_epochs)).cast("int"))
@@ -86,23 +89,38 @@ def _weight(level: str, name: str, weights: dict[str, dict[str, float]]) -> Colu
     return F.coalesce(F.try_element_at(pairs, F.col(name)), F.lit(1.0))
 
 
-def _share(leaves: DataFrame, names: list[str], levels: list[str], budget: float, max_epochs: int,
+def _share(leaves: DataFrame, names: list[str], levels: list[str], budget: float, epochs: tuple[int, int],
            weights: dict[str, dict[str, float]]) -> DataFrame:
     """Leaves with their ``budget``, handed down level by level."""
     nodes = None
     for depth, (name, level) in enumerate(zip(names, levels, strict=True)):
         path = names[:depth + 1]
         below = leaves.groupBy(*path).agg(F.sum("held").alias("held"))
-        below = below.withColumns({"room": F.col("held") * float(max_epochs),
+        below = below.withColumns({"least": F.col("held") * float(epochs[0]),
+                                   "room": F.col("held") * float(epochs[1]),
                                    "weight": _weight(level, name, weights)}).where("weight > 0")
         below = below.withColumn("given", F.lit(float(budget))) if nodes is None else below.join(
             nodes.select(*names[:depth], F.col("budget").alias("given")), names[:depth])
-        # Children fill up in the order of room per weight; the rest share one level of tokens per weight.
+        # All children share one level of tokens per weight, within the least and the most each can take.
+        # As the level rises, a child starts to fill at its least and stops at its room.
+        turns = below.select(*names[:depth], "given", F.explode(F.array(
+            F.struct((F.col("least") / F.col("weight")).alias("at"), F.col("weight").alias("gain"),
+                     F.col("least").alias("base")),
+            F.struct((F.col("room") / F.col("weight")).alias("at"), (-F.col("weight")).alias("gain"),
+                     F.lit(0.0).alias("base")))).alias("turn")).select(*names[:depth], "given", "turn.*")
         parent = Window.partitionBy("given", *names[:depth])
-        order = parent.orderBy(F.col("room") / F.col("weight"), name)
-        full = F.coalesce(F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
-        left = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-        below = below.withColumn("level", (F.col("given") - full) / left)
-        nodes = below.withColumn("budget", F.least(
-            "room", F.greatest(F.lit(0.0), F.col("weight") * F.max("level").over(parent))))
+        rising = parent.orderBy("at", "gain")
+        upto = rising.rowsBetween(Window.unboundedPreceding, 0)
+        turns = turns.withColumns({"slope": F.sum("gain").over(upto), "next": F.lead("at").over(rising),
+                                   "base": F.sum("base").over(parent)})
+        turns = turns.withColumn("step", F.coalesce(F.col("next") - F.col("at"), F.lit(0.0)))
+        turns = turns.withColumn("filled", F.col("base") + F.coalesce(F.sum(F.col("slope") * F.col("step")).over(
+            rising.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)))
+        more = F.when(F.col("slope") > 1e-9, (F.col("given") - F.col("filled")) / F.col("slope")).otherwise(
+            F.col("step"))
+        level = turns.where("filled <= given").groupBy(*names[:depth]).agg(
+            F.max(F.col("at") + F.least("step", more)).alias("level"))
+        below = below.join(level, names[:depth], "left") if depth else below.crossJoin(level)
+        nodes = below.withColumn("budget", F.least("room", F.greatest(
+            "least", F.col("weight") * F.coalesce("level", F.lit(0.0)))))
     return nodes.select(*names, "held", "budget")

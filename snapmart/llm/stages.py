@@ -40,8 +40,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Take nine tenths of all words so that languages, and sources within them, weigh alike."""
-    return mix_sources(docs, ["lang", "source"], WORDS, budget_share=0.9).select(*docs.columns)
+    """Repeat small languages, and small sources within them, until they come near to equal weights.
+
+    Every document stays.  The result has twice the words of ``docs``, as far as
+    four readings of the small ones give them.
+    """
+    return mix_sources(docs, ["lang", "source"], WORDS, budget_share=2.0, min_epochs=1,
+                       max_epochs=4).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

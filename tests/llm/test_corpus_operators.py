@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from snapmart.llm import decision_list, gru, similar
+from snapmart.llm import decision_list, gru, similar, stages
 from snapmart.llm.chat import format_examples, read_back, read_turns
 from snapmart.llm.language_model import score_documents
 from snapmart.llm.mixing import mix_sources
@@ -291,3 +291,17 @@ def test_sources_reach_their_weights(spark):
             F.sum("n_tokens").alias("n")).collect()}
     assert got == {"a": 3650, "b": 3650, "c": 2000}
     assert mix_sources(docs.limit(0), ["lang"], "10").count() == 0
+
+
+def test_small_languages_are_repeated_and_no_document_goes(spark):
+    # Made-up documents of ten words: 600 in one language, 150, 150 and 100 in the others.
+    langs = ["en"] * 600 + ["de"] * 150 + ["fr"] * 150 + ["es"] * 100
+    text = " ".join(["word"] * 10)
+    docs = spark.createDataFrame([(n, lang, f"s{n % 2 * (n % 3)}", text) for n, lang in enumerate(langs)],
+                                 "doc_id long, lang string, source string, text string")
+    mixed = stages.balance_sources(spark, docs, "").collect()
+    assert {r["doc_id"] for r in mixed} == set(range(1000))
+    assert max(Counter(r["doc_id"] for r in mixed).values()) <= 4
+    got = Counter(r["lang"] for r in mixed)
+    assert got["en"] == 600 and got["es"] == 400
+    assert abs(got["de"] - 500) <= 3 and abs(got["fr"] - 500) <= 3
