@@ -2,9 +2,11 @@
 
 Words fall into classes: each of the most frequent words is a class of its own,
 all others are grouped by how they end.  A recurrent model
-(:mod:`snapmart.llm.gru`) predicts classes; within a class a word's share is
-its share of the corpus counts.  Word counts of any size are exchanged in packed
-form between slices of the corpus, so no vocabulary is held in one place.
+(:mod:`snapmart.llm.gru`) predicts the class and then the word within it.  Its
+vocabulary grows with the square root of the corpus.  Rarer words share one
+place in their class, and divide its probability by their corpus counts.  These
+counts are exchanged in packed form between slices of the corpus, so the rare
+words are never held in one place.
 
 The model starts on a bounded sample of documents, then every partition of the
 corpus trains it further on all its documents and the results are averaged.
@@ -12,6 +14,7 @@ corpus trains it further on all its documents and the results are averaged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -22,34 +25,60 @@ from pyspark.sql import functions as F
 
 from snapmart.llm import gru
 from snapmart.llm.packed import binary, joined, range_bounds, slice_documents, whole
-from snapmart.llm.words import ODD, Words, mix, slices, split
+from snapmart.llm.words import Words, slices, split
 from snapmart.session import work_root
 
-SINGLES = 63
-ENDINGS = gru.CLASSES - SINGLES - 1
+SINGLES = gru.GROUPED - 1
+LEAST_WORDS = 2048
+LEAST_GROUPS = 64
 ASK = "_range int, _slice int, keys binary, counts binary"
 REPLY = "_slice int, _range int, counts binary"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 SHARE = np.log10(np.e)
+PART = 1 << 14  # weights that are averaged together
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Frequent words with a class of their own, and token and word counts by class."""
+    """The words that the model knows, and counts of all learned words.
+
+    ``keys`` order words by their ending, then by hash; each group of the model
+    takes as many neighbours of that order as the others, and the rare words
+    that lie between them.
+    """
 
     singles: np.ndarray  # sorted hashes; class of the n-th is n + 1
-    tokens: np.ndarray
-    words: np.ndarray
+    keys: np.ndarray
+    groups: int
+    tokens: int
+    words: int
     ends: int
 
-    def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        found = SINGLES + 1 + endings
+    @property
+    def held(self) -> int:
+        """Known words of a group; the place after them is for its rare words."""
+        return max(-(-len(self.keys) // self.groups), 1)
+
+    def places(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """The model's token for each word."""
+        held, key = self.held, _key(hashes, endings)
+        at = np.minimum(np.searchsorted(self.keys, key), max(len(self.keys) - 1, 0))
+        known = self.keys[at] == key if len(self.keys) else np.zeros(len(key), bool)
+        found = (gru.GROUPED + at // held) * (held + 1) + np.where(known, at % held, held)
         if len(self.singles):
             at = np.minimum(np.searchsorted(self.singles, hashes), len(self.singles) - 1)
-            found = np.where(self.singles[at] == hashes, at + 1, found)
+            found = np.where(self.singles[at] == hashes, (at + 1) * (held + 1), found)
         return found
 
+    def rare(self, tokens: np.ndarray) -> np.ndarray:
+        """Which tokens stand for all rare words of a group."""
+        return (tokens >= gru.GROUPED * (self.held + 1)) & (tokens % (self.held + 1) == self.held)
+
+
+def _key(hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+    return (endings.astype(np.uint64) << np.uint64(48)) | (hashes >> np.uint64(16))
+
 
 def score_documents(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text",
                     sample_documents: int = 2000) -> DataFrame:
@@ -71,8 +100,8 @@ def score_documents(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: s
     path = f"{work_root(spark, 'language-model')}/words"
     (learned.select("text").mapInArrow(_count_words, "word long, ending int, n long")
      .groupBy("word", "ending").agg(F.sum("n").alias("n")).write.parquet(path))
-    vocabulary = _vocabulary(spark.read.parquet(path), learned.count())
-    weights = gru.to_vector(gru.fresh())
+    vocabulary, counts = _vocabulary(spark.read.parquet(path), learned.count())
+    weights = _first_weights(vocabulary, counts[0])
     start = learned.orderBy(F.xxhash64("doc_id", "text")).limit(sample_documents).coalesce(1)
     for part, rate, passes in ((start, 0.01, 3), (learned, 0.002, 1)):
         weights = _train(part.select("text"), vocabulary, weights, rate, passes)
@@ -80,14 +109,14 @@ def score_documents(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: s
     asked = sliced.docs.groupBy("_slice").applyInArrow(_ask_counts(sliced.count), ASK)
     told = asked.groupBy("_range").applyInArrow(_total_counts, REPLY)
     return sliced.docs.groupBy("_slice").cogroup(told.groupBy("_slice")).applyInArrow(
-        _score_slice(vocabulary, weights, sliced.count), SCORES)
+        _score_slice(vocabulary, counts, weights, sliced.count), SCORES)
 
 
 def _endings(words: Words) -> np.ndarray:
-    """A group for each word by its last two bytes."""
+    """The last two bytes of each word as a number."""
     last = words.data[words.end - 1].astype(np.uint64)
     before = words.data[np.maximum(words.end - 2, words.start)].astype(np.uint64)
-    return (mix((last << np.uint64(8)) + before + ODD) % np.uint64(ENDINGS)).astype(np.int64)
+    return ((last << np.uint64(8)) + before).astype(np.int64)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,48 +128,82 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "ending", "n"])
 
 
-def _vocabulary(counts: DataFrame, documents: int) -> Vocabulary:
-    top = counts.orderBy(F.desc("n"), "word").limit(SINGLES).collect()
-    tokens, words = np.zeros(gru.CLASSES), np.zeros(gru.CLASSES)
-    for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("n").alias("v")).collect():
-        tokens[SINGLES + 1 + r["ending"]], words[SINGLES + 1 + r["ending"]] = r["n"], r["v"]
-    singles = sorted((r["word"] % (1 << 64), r["n"], r["ending"]) for r in top)
-    for number, (_, n, ending) in enumerate(singles, 1):
-        tokens[SINGLES + 1 + ending] -= n
-        words[SINGLES + 1 + ending] -= 1
-        tokens[number], words[number] = n, 1
-    return Vocabulary(np.array([s[0] for s in singles], np.uint64), tokens, words, documents)
+def _vocabulary(counts: DataFrame, documents: int) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and how many tokens and distinct words each of its places stands for."""
+    n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    size = max(LEAST_WORDS, math.isqrt(n_tokens))
+    top = counts.orderBy(F.desc("n"), "word").limit(SINGLES + size).select("word", "ending").toPandas()
+    hashes, endings = top["word"].to_numpy(np.int64).view(np.uint64), top["ending"].to_numpy(np.int64)
+    vocabulary = Vocabulary(
+        np.sort(hashes[:SINGLES]), np.sort(_key(hashes[SINGLES:], endings[SINGLES:])),
+        max(LEAST_GROUPS, math.isqrt(size)), n_tokens, n_words, documents)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = batch.column("word").to_numpy().view(np.uint64)
+            at = vocabulary.places(words, batch.column("ending").to_numpy())
+            tokens, n = np.bincount(at, batch.column("n").to_numpy()), np.bincount(at)
+            used = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(used), pa.array(tokens[used].astype(np.int64)), pa.array(n[used])],
+                ["at", "n", "words"])
+    held = counts.mapInArrow(place, "at long, n long, words long").groupBy("at").agg(
+        F.sum("n").alias("n"), F.sum("words").alias("words")).toPandas()
+    found = np.zeros((2, (gru.GROUPED + vocabulary.groups) * (vocabulary.held + 1)))
+    found[:, held["at"].to_numpy(np.int64)] = held["n"], held["words"]
+    return vocabulary, found
+
+
+def _first_weights(vocabulary: Vocabulary, tokens: np.ndarray) -> gru.Weights:
+    """A model that predicts every token by its count, whatever came before."""
+    width = vocabulary.held + 1
+    weights = gru.fresh(gru.GROUPED + vocabulary.groups, width)
+    by_class = tokens.reshape(-1, width).sum(axis=1)
+    by_class[gru.END] = vocabulary.ends
+    weights["bias"][0] = np.log((by_class + 1) / (by_class + 1).sum())
+    within = tokens[gru.GROUPED * width:].reshape(-1, width) + 1
+    weights["bias_word"][0] = np.log(within / within.sum(axis=1, keepdims=True)).ravel()
+    return weights
 
 
 def _stream(texts: pa.Array, vocabulary: Vocabulary) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, their hashes, and the classes of words and end tokens with document bounds."""
+    """Words, their hashes, and the model's tokens for words and ends with document bounds."""
     words = split(texts, lower=True)
     hashes = words.hashes()
     bounds = words.bounds + np.arange(len(words.bounds))
-    classes = np.full(bounds[-1], gru.END)
-    classes[np.arange(len(hashes)) + words.owner()] = vocabulary.classes(hashes, _endings(words))
-    return words, hashes, classes, bounds
+    tokens = np.full(bounds[-1], gru.END)
+    tokens[np.arange(len(hashes)) + words.owner()] = vocabulary.places(hashes, _endings(words))
+    return words, hashes, tokens, bounds
 
 
-def _train(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float,
-           passes: int) -> np.ndarray:
+def _train(texts: DataFrame, vocabulary: Vocabulary, weights: gru.Weights, rate: float,
+           passes: int) -> gru.Weights:
     """Train on every partition from the same weights; average the results by tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = gru.Trainer(gru.from_vector(weights), rate), 0
+        trainer, n = gru.Trainer(weights, rate), 0
         for batch in slices(batches):
-            classes = _stream(batch.column("text"), vocabulary)[2]
+            tokens = _stream(batch.column("text"), vocabulary)[2]
             for _ in range(passes):
-                trainer.learn(classes)
-            tokens += len(classes)
-        if tokens:
+                trainer.learn(tokens)
+            n += len(tokens)
+        if n:
+            vector = gru.to_vector(trainer.w)
+            parts = [vector[a:a + PART].tobytes() for a in range(0, len(vector), PART)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([gru.to_vector(trainer.w).astype(np.float64)]), pa.array([tokens])], ["w", "n"])
+                [pa.array(range(len(parts)), pa.int32()), binary(parts), pa.array([n] * len(parts), pa.int64())],
+                ["at", "w", "n"])
+
+    def mean(table: pa.Table) -> pa.Table:
+        n = table.column("n").to_numpy()
+        total = sum(k * np.frombuffer(w.as_buffer(), np.float32).astype(float)
+                    for k, w in zip(n, whole(table, "w"), strict=True))
+        return pa.table({"at": table.column("at")[:1],
+                         "w": binary([(total / n.sum()).astype(np.float32).tobytes()])})
 
-    parts = texts.mapInArrow(run, "w array<double>, n long")
-    mean = (parts.select("n", F.posexplode("w").alias("at", "value")).groupBy("at")
-            .agg((F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("value")))
-    found = sorted((r["at"], r["value"]) for r in mean.collect())
-    return np.array([v for _, v in found], np.float32) if found else weights
+    found = texts.mapInArrow(run, "at int, w binary, n long").groupBy("at").applyInArrow(
+        mean, "at int, w binary").collect()
+    vector = b"".join(bytes(r["w"]) for r in sorted(found, key=lambda r: r["at"]))
+    return gru.from_vector(np.frombuffer(vector, np.float32), weights) if found else weights
 
 
 def _ask_counts(ranges: int) -> Callable:
@@ -170,22 +233,22 @@ def _total_counts(table: pa.Table) -> pa.Table:
         "counts": binary([total[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
 
 
-def _score_slice(vocabulary: Vocabulary, weights: np.ndarray, ranges: int) -> Callable:
+def _score_slice(vocabulary: Vocabulary, held: np.ndarray, weights: gru.Weights,
+                 ranges: int) -> Callable:
     def run(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        words, hashes, classes, bounds = _stream(whole(table, "text"), vocabulary)
+        words, hashes, stream, bounds = _stream(whole(table, "text"), vocabulary)
         told, _ = joined(whole(replies.sort_by("_range"), "counts"), "i8")
         counts = told[np.unique(hashes, return_inverse=True)[1]]
         size, owner, n_docs = np.diff(bounds), words.owner(), table.num_rows
-        tokens = int(vocabulary.tokens.sum()) + vocabulary.ends
-        distinct = int(vocabulary.words.sum()) + (vocabulary.ends > 0)
+        tokens = vocabulary.tokens + vocabulary.ends
+        distinct = vocabulary.words + (vocabulary.ends > 0)
         base = np.bincount(owner, np.log10((counts + 1) / (tokens + distinct + 1)), n_docs)
         base += np.log10((vocabulary.ends + 1) / (tokens + distinct + 1))
-        own = np.delete(classes, bounds[1:] - 1)
-        grouped = own > SINGLES
+        own = np.delete(stream, bounds[1:] - 1)
+        rare = vocabulary.rare(own)
         share = np.zeros(len(own))
-        share[grouped] = np.log10((counts[grouped] + 1) / (
-            vocabulary.tokens[own[grouped]] + vocabulary.words[own[grouped]] + 1))
-        score = gru.score(gru.from_vector(weights), classes, bounds) * SHARE
+        share[rare] = np.log10((counts[rare] + 1) / (held[:, own[rare]].sum(axis=0) + 1))
+        score = gru.score(weights, stream, bounds) * SHARE
         known = np.bincount(owner, counts > 0, n_docs).astype(np.int64) + (vocabulary.ends > 0)
         return pa.table({
             "doc_id": table.column("doc_id"),

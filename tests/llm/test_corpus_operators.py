@@ -282,6 +282,39 @@ def test_recurrent_gradients_match_differences():
         assert math.isclose((losses[0] - losses[1]) / 2e-5, grad[name][at], abs_tol=1e-6)
 
 
+def test_gradients_of_words_within_classes_match_differences():
+    rng = np.random.default_rng(6)
+    width, first = 3, gru.GROUPED
+    weights = {k: rng.normal(0, 0.3, v.shape) for k, v in gru.fresh(first + 2, width).items()}
+    tokens = np.array([0, width, *range(first * width, (first + 2) * width)])
+    seen, next_ = rng.choice(tokens, (5, 8)), rng.choice(tokens, (5, 8))
+    state = rng.normal(size=(8, gru.HIDDEN))
+    grad = gru.gradients(weights, seen, next_, state)[0]
+    for name, value in weights.items():
+        for at in ((0, 0), (value.shape[0] - 1, value.shape[1] - 1)):
+            losses = []
+            for step in (1e-5, -1e-5):
+                value[at] += step
+                losses.append(gru.gradients(weights, seen, next_, state)[2])
+                value[at] -= step
+            assert math.isclose((losses[0] - losses[1]) / 2e-5, grad[name][at], abs_tol=1e-6)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    # Made-up texts: "king" follows "old" and "ring" follows "gold", among 70 more frequent words.
+    rng = np.random.default_rng(8)
+
+    def text(pairs):
+        common = [f"c{k}" for k in rng.permutation(np.repeat(np.arange(70), 2))]
+        return " ".join(w for k, c in enumerate(common) for w in ((c, pairs[k // 2 % 2]) if k % 2 else (c,)))
+    right, wrong = ("old king", "gold ring"), ("old ring", "gold king")
+    rows = [(n, text(right)) for n in range(1000)]
+    rows += [(1000, " ".join(right * 20)), (1001, " ".join(wrong * 20))]
+    found = score_documents(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 1000")
+    score = {r["doc_id"]: r["score"] for r in found.where("doc_id >= 1000").collect()}
+    assert score[1000] > score[1001] + 1
+
+
 def test_sources_reach_their_weights(spark):
     # One source holds most rows; "c" cannot fill its share, which goes to its sibling first.
     rows = [(n, "x", "a" if n % 10 else "b") for n in range(3000)] + [(n, "y", "c") for n in range(3000, 3100)]
