@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmart.llm.contamination import covered_words, find_passages
 from snapmart.llm.language_model import score_documents
 from snapmart.llm.mixing import mix_sources
 from snapmart.llm.nearest import nearest
@@ -92,3 +93,13 @@ def balanced_sources(spark: SparkSession, root: str) -> DataFrame:
     chosen = mix_sources(docs, ["domain", "lang", "source"], "size(split(text, ' '))", max_epochs=2,
                          weights={"domain": {"prose": 9.0}, "lang": {"en": 2.0}})
     return chosen.select("doc_id", "domain", "lang", "source", "epoch", "n_tokens")
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document comes from benchmark items, and from which."""
+    found = find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select("doc_id", "n_words", covered_words(F.col("passages")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(names, ","), 256).alias("items_sha256"),
+                        (F.size("passages") > 0).alias("contaminated"))
