@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,27 +117,40 @@ def stage(raw: DataFrame, path: str) -> Staged:
 
 def merge_one(store: HistoryStore, staged: Staged, snapshot: str,
               reopen: str = "next_load", null_safe: bool = False,
-              consumed: DataFrame | None = None) -> dict:
-    """Merge one staged snapshot with the join-based merge and commit it."""
-    load_ts = load_ts_of(snapshot)
-    row = dict(snapshot=snapshot, load_ts=load_ts, n_staged=staged.n_rows(snapshot),
-               n_closed=0, n_inserted=0)
+              consumed: DataFrame | None = None, load_ts: datetime | None = None,
+              request_id: str | None = None) -> dict:
+    """Merge one staged snapshot with the join-based merge and commit it.
+
+    The load time is the hour in the snapshot's name unless ``load_ts`` is given.
+    With ``request_id`` the store remembers what the load of that fetch session did.
+    """
+    n_rows = staged.n_rows(snapshot)
+    row = dict(request_id=request_id, snapshot=snapshot, load_ts=load_ts or load_ts_of(snapshot), n_rows=n_rows,
+               n_staged=n_rows, n_closed=0, n_inserted=0)
+
+    def failed(status: str, n_staged: int) -> dict:
+        found = row | dict(status=status, n_staged=n_staged, n_open_after=store.open_rows().count())
+        if request_id is not None:
+            store.record_failure(found)
+        return found
+
+    def merged(counts: dict) -> dict:
+        return row | dict(status=MERGED, **{c: counts[c] for c in ("n_closed", "n_inserted", "n_open_after")})
+
     if not staged.passes(snapshot):
         log.warning("snapshot %s fails typing; skipped and left unconsumed", snapshot)
-        return dict(row, status=FAILED_TYPING, n_staged=0,
-                    n_open_after=store.open_rows().count())
+        return failed(FAILED_TYPING, 0)
     rows = staged.rows(snapshot).withColumn(
         "_rk", F.concat(F.lit(f"{store.next_step()}:"), F.col("_rk")))
-    merged = scd2.merge(store.open_rows(), rows, load_ts, reopen=reopen, null_safe=null_safe)
-    ok, values = store.write_step(merged, scd2.merge_metrics(), snapshot,
+    after = scd2.merge(store.open_rows(), rows, row["load_ts"], reopen=reopen, null_safe=null_safe)
+    ok, counts = store.write_step(after, scd2.merge_metrics(), snapshot, changes=F.col("_tag") != scd2.KEPT,
                                   accept=lambda m: m["n_conflicts"] == 0, consumed=consumed,
-                                  positions={snapshot: 0})
+                                  positions={snapshot: 0}, outcome=merged if request_id is not None else None)
     if not ok:
         log.warning("merge of %s rejected: %s open versions changed by different rows",
-                    snapshot, values["n_conflicts"])
-        return dict(row, status=FAILED_MERGE, n_open_after=store.open_rows().count())
-    return dict(row, status=MERGED, n_closed=values["n_closed"],
-                n_inserted=values["n_inserted"], n_open_after=values["n_open_after"])
+                    snapshot, counts["n_conflicts"])
+        return failed(FAILED_MERGE, n_rows)
+    return merged(counts)
 
 
 def _rejected_snapshots(open_rows: DataFrame, rows: DataFrame, snapshots: list[str],
@@ -194,14 +208,15 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
     n_open_before = open_rows.count()
     work = work or f"{store.root}/_work"
     rejected: set[str] = set()
-    folded = None
+    live, opened, closed, nulls, history, replaced = [], {}, {}, {}, None, None
     if with_rows:
         rows = staged.all_rows()
         rejected = _rejected_snapshots(open_rows, rows, with_rows, reopen, null_safe,
                                        f"{work}/probe-{store.next_step():06d}")
         live = [s for s in with_rows if s not in rejected]
         out = f"{work}/fold-{store.next_step():06d}"
-        scd2_fold.fold_merge(open_rows, rows, live, reopen, null_safe).write.mode(
+        staged_ids = rows.where(F.col("id").isNotNull() & F.col("snapshot").isin(live)).select("id").distinct()
+        scd2_fold.fold_merge(open_rows.join(staged_ids, "id", "left_semi"), rows, live, reopen, null_safe).write.mode(
             "overwrite").parquet(out)
         folded = spark.read.parquet(out)
         if not scd2_fold.conflicts(folded).isEmpty():
@@ -211,13 +226,11 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
         nulls = {r["snapshot"]: r["n"] for r in rows.where(
             F.col("id").isNull() & F.col("snapshot").isin(live)).groupBy("snapshot").agg(
             F.count(F.lit(1)).alias("n")).collect()}
-        history = scd2_fold.to_history(folded)
-        for more in (open_rows.where(F.col("id").isNull()).select(*HISTORY_COLUMNS),
-                     scd2_fold.null_id_inserts(rows, live)):
-            history = history.unionByName(more, allowMissingColumns=True)
-    else:
-        live, opened, closed, nulls = [], {}, {}, {}
-        history = open_rows.select(*HISTORY_COLUMNS)
+        # An id whose versions all stayed as they were isn't written again.
+        changed = folded.where((F.col("_opened") >= 0) | (F.col("_closed") >= 0)).select("id").distinct()
+        history = scd2_fold.to_history(folded.join(changed, "id", "left_semi")).unionByName(
+            scd2_fold.null_id_inserts(rows, live), allowMissingColumns=True)
+        replaced = open_rows.join(changed, "id", "left_semi").select("_rk")
     merged = [s for s in order if s not in rejected]
     metrics, n_open, seq, positions = [], n_open_before, -1, {}
     for s in snapshots:
@@ -238,7 +251,7 @@ def merge_many(store: HistoryStore, staged: Staged, snapshots: list[str],
         positions[s] = seq
     ledger_rows = consumed(merged) if consumed else None
     if merged:
-        store.write_step(history, [], label, consumed=ledger_rows, positions=positions)
+        store.write_step(history, [], label, consumed=ledger_rows, positions=positions, replaced=replaced)
     return metrics
 
 
