@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from snapmart.operators.keys import dense_key
 from snapmart.schemas import EVENT_COLUMNS, LISTING_COLUMNS, VENUE_COLUMNS
+from snapmart.session import path_exists
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -34,6 +35,25 @@ def dimension(current: DataFrame, columns: list[str], required: str,
     return dense_key(rows, key, path)
 
 
+def keep_keys(known: DataFrame, current: DataFrame, columns: list[str], required: str,
+              key: str, path: str) -> DataFrame:
+    """Every member a dimension ever had, with its ``key`` and whether it is ``listed`` now.
+
+    ``known`` holds the members so far.  They keep their keys, also while they aren't
+    listed; new ones are numbered on from the greatest key.
+    """
+    listed = current.where(F.col(required).isNotNull()).select(
+        F.lit(None).cast("long").alias(key), *columns, F.lit(True).alias("listed"))
+    members = known.select(key, *columns, F.lit(False).alias("listed")).unionByName(listed).groupBy(*columns).agg(
+        F.max(key).alias(key), F.max("listed").alias("listed"))
+    members.write.mode("overwrite").parquet(f"{path}/members")
+    members = current.sparkSession.read.parquet(f"{path}/members")
+    last = members.agg(F.max(key)).first()[0] or 0
+    fresh = dense_key(members.where(F.col(key).isNull()).select(*columns), "_nth", f"{path}/fresh")
+    fresh = fresh.select((F.col("_nth") + last).alias(key), *columns, F.lit(True).alias("listed"))
+    return members.where(F.col(key).isNotNull()).unionByName(fresh).select(key, *columns, "listed")
+
+
 def dim_event(current: DataFrame, path: str) -> DataFrame:
     return dimension(current, EVENT_COLUMNS, "id", "event_sk", path)
 
@@ -115,6 +135,29 @@ class Star:
         return self.fct_events.join(self.dim_event, "event_sk", "left")
 
 
+DIMENSIONS = {"dim_event": (EVENT_COLUMNS, "id", "event_sk"), "dim_venue": (VENUE_COLUMNS, "venue", "venue_sk")}
+
+
+def update_star(history: DataFrame, before: str, path: str, venue_match: str = "name") -> Star:
+    """Build the star of ``history`` under ``path`` with the keys of the one under ``before``.
+
+    Members that left are kept aside (``retired``), so that they get their key back
+    when they return.
+    """
+    spark, current, dims = history.sparkSession, current_rows(history), {}
+    for name, (columns, required, key) in DIMENSIONS.items():
+        known = spark.read.parquet(f"{before}/{name}")
+        if path_exists(spark, f"{before}/retired/{name}"):
+            known = known.unionByName(spark.read.parquet(f"{before}/retired/{name}"))
+        members = keep_keys(known, current, columns, required, key, f"{path}/_stage/{name}")
+        members.where("listed").drop("listed").write.mode("overwrite").parquet(f"{path}/{name}")
+        members.where("NOT listed").drop("listed").write.mode("overwrite").parquet(f"{path}/retired/{name}")
+        dims[name] = spark.read.parquet(f"{path}/{name}")
+    fct = fct_events(current, dims["dim_event"], dims["dim_venue"], f"{path}/_stage/fct_events", venue_match)
+    fct.write.mode("overwrite").parquet(f"{path}/fct_events")
+    return Star(dims["dim_event"], dims["dim_venue"], spark.read.parquet(f"{path}/fct_events"))
+
+
 def build_star(history: DataFrame, path: str, venue_match: str = "name") -> Star:
     """Rebuild both dimensions, then the fact, from one history version.
 

@@ -1,7 +1,5 @@
-"""Questions without a fixed answer: event types, withdrawals, listing volume.
+"""Questions about the future: withdrawals and listing volume.
 
-- ``events_by_type``: the listings carry no type field, so a type is read
-  from the format word in the title (``Festival``, ``Matinee``, ...).
 - ``withdrawal_model``: a logistic regression (Spark ML, trained on the
   cluster) learns from past snapshots which listed events vanish before
   their date, and scores the events listed in the latest snapshot.
@@ -20,39 +18,9 @@ from pyspark.sql import functions as F
 
 from snapmart.functions.dates import snapshot_day
 from snapmart.operators.snapshots import passing_rows, row_signature
-from snapmart.operators.star import current_rows
 from snapmart.session import prepare, work_root
 from snapmart.sources import tables
 
-# Format words that end event titles, used as the event type.
-EVENT_FORMATS = ["festival", "tour", "live", "night", "gala", "matinee", "showcase",
-                 "unplugged", "reunion", "weekender", "experience", "sessions"]
-
-
-def event_type(title) -> "F.Column":
-    """The last format word of a title, or ``other``."""
-    pattern = r"(?i)\b(" + "|".join(EVENT_FORMATS) + r")\b(?!.*\b(" + "|".join(EVENT_FORMATS) + r")\b)"
-    word = F.lower(F.regexp_extract(title, pattern, 1))
-    return F.when(word != "", word).otherwise(F.lit("other"))
-
-
-def events_by_type(current: DataFrame) -> DataFrame:
-    typed = current.select(event_type(F.col("name")).alias("event_type"), "id")
-    per = typed.groupBy("event_type").agg(F.count_distinct("id").alias("n_events"),
-                                          F.count(F.lit(1)).alias("n_rows"))
-    order = [F.desc("n_events"), F.asc("event_type")]
-    # `per` has one row per format word plus `other`: the global windows sort a dozen rows
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return per.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "event_type",
-                      "n_events", "n_rows", (F.col("n_rows") / total).alias("share"))
-
-
-def run_events_by_type(spark: SparkSession, root: str) -> DataFrame:
-    """Current events and listings per event type, most popular first."""
-    prepare(spark)
-    return events_by_type(current_rows(tables.history(spark, root)))
-
-
 # ---- withdrawals ------------------------------------------------------------
 
 FEATURES = ["days_to_event", "n_seen", "n_versions", "first_lead", "no_promoter",

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("landed_files", "listing_pages", "listing_snapshots", "event_history")
+TABLES = ("landed_files", "listing_pages", "listing_snapshots", "event_history", "event_classifications")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -1,33 +1,16 @@
-"""Event types, the withdrawal model's held-out accuracy, and the trend forecast."""
+"""The withdrawal model's held-out accuracy, and the trend forecast."""
 
 import datetime as dt
-import re
-from collections import defaultdict
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from snapmart.operators.snapshots import passing_rows
-from snapmart.operators.star import current_rows
 from snapmart.plans import models
 from snapmart.session import work_root
 from snapmart.sources import tables
 
 
-def test_events_by_type_equals_python_count(spark, sf001):
-    current = current_rows(tables.history(spark, sf001))
-    words = models.EVENT_FORMATS
-    ids, rows = defaultdict(set), defaultdict(int)
-    for r in current.select("id", "name").collect():
-        found = re.findall(r"\b(" + "|".join(words) + r")\b", (r["name"] or "").lower())
-        kind = found[-1] if found else "other"
-        rows[kind] += 1
-        if r["id"] is not None:
-            ids[kind].add(r["id"])
-    got = {r["event_type"]: (r["n_events"], r["n_rows"]) for r in models.events_by_type(current).collect()}
-    assert got == {k: (len(ids[k]), rows[k]) for k in rows}
-
-
 def test_withdrawal_model_beats_chance_on_later_snapshots(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     examples = models.listing_examples(passing_rows(tables.snapshots(spark, root)))
