@@ -302,7 +302,7 @@ def finish_run(store: HistoryStore, metrics: list[dict], label: str, files: Data
 
 
 def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str | None,
-                work: str, staging_table: str | None = None) -> LoadResult:
+                work: str) -> LoadResult:
     """One run of the load job: merge the unconsumed snapshot files of ``day``.
 
     A file is consumed when its ``(path, modified_at)`` is in the ledger.  The
@@ -322,12 +322,7 @@ def load_landed(spark: SparkSession, root: str, store: HistoryStore, day: str |
         return LoadResult(store, [])
     raw = (tables.snapshots(spark, root).where(F.col("snapshot").isin(names)).drop("snapshot")
            .join(pending.select("file_id", "snapshot"), "file_id"))
-    staged = stage(raw, f"{run}/staged")
-    if staging_table:
-        # Each snapshot replaces the one before it in the staging table.
-        for name in names:
-            if staged.passes(name) and staged.n_rows(name):
-                staged.rows(name).drop("_rk").write.mode("overwrite").parquet(staging_table)
+    staged = stage(raw, f"{run}/stg_events")
 
     def consumed(merged):
         return (pending.where(F.col("snapshot").isin(merged))
@@ -390,7 +385,7 @@ def run_load_history(spark: SparkSession, root: str, day: str = "20250320") -> D
     prepare(spark)
     work = work_root(spark, "load_history")
     store = input_store(spark, root, f"{work}/history")
-    load_landed(spark, root, store, day, work, staging_table=f"{work}/stg_events")
+    load_landed(spark, root, store, day, work)
     return store.history()
 
 

@@ -89,3 +89,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def move_own(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a folder this run created itself; ``to`` must not exist."""
+    fs, p = _fs(spark, path)
+    if not fs.rename(p, _fs(spark, to)[1]):
+        raise OSError(f"could not move {path} to {to}")
