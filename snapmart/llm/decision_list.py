@@ -41,12 +41,13 @@ Cell = tuple[tuple[float, ...], float, float]  # lower edge per feature, bad row
 
 
 def learn_rules(rows: DataFrame, features: list[str], bad: str, split_by: str,
-                min_precision: float = 0.9, max_rules: int = 12) -> list[Rule]:
+                min_precision: float = 0.9) -> list[Rule]:
     """Ordered rules for rows where the boolean column ``bad`` is true.
 
     Rows whose ``bad`` or features are NULL are left out.  ``split_by`` is any
     column that spreads rows; a third of its hashes prunes, the rest grows.  A
-    rule must hold ``min_precision`` on both parts.  Without bad or without good
+    rule must hold ``min_precision`` on both parts; rules are added as long as one
+    does, each for bad rows that the ones before it leave.  Without bad or without good
     rows the list is empty.
     """
     rows = rows.where(F.col(bad).isNotNull()).dropna(subset=features)
@@ -60,7 +61,7 @@ def learn_rules(rows: DataFrame, features: list[str], bad: str, split_by: str,
                     for r in counted if r["prunes"] is held] for held in (False, True))
     options = [Condition(f, c, above) for f in features for c in cuts[f] for above in (True, False)]
     rules: list[Rule] = []
-    while len(rules) < max_rules:
+    while True:
         rule = _prune(_grow(grow, features, options), prune, features)
         if not rule or any(_precision(_covered(part, features, rule)) < min_precision
                            for part in (grow, prune)):

@@ -53,8 +53,9 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: str, budget_share: f
                                             F.lit(max_epochs)).cast("int"))
     plan = _stored(plan.select(*names, "whole", (F.col("budget") - F.col("whole") * F.col("held"))
                                .alias("rest")), f"{work}/plan")
-    stable = [F.col(c) for c in docs.columns if not docs.schema[c].dataType.simpleString().startswith("map")]
-    placed = docs.select("*", *place).join(plan, names).withColumn(
+    stable = [F.col("row")[c] for c in docs.columns if not docs.schema[c].dataType.simpleString().startswith("map")]
+    # A document's columns stay together, apart from the ones that are added here.
+    placed = docs.select(F.struct(*docs.columns).alias("row"), "n_tokens", *place).join(plan, names).withColumn(
         "_order", F.xxhash64(F.lit(seed), "whole", *stable)).withColumn(
         "_bucket", F.shiftrightunsigned("_order", 64 - BUCKET_BITS))
     filled = placed.where("rest > 0").groupBy(*names, "_bucket").agg(F.sum("n_tokens").alias("n"))
@@ -70,9 +71,8 @@ def mix_sources(docs: DataFrame, levels: list[str], tokens: str, budget_share: f
         "_so_far < rest").drop("_so_far")
     next_epoch = (F.col("whole") + 1).alias("epoch")
     epochs = placed.where("whole > 0").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "whole")).alias("epoch"))
-    return epochs.union(part.where(inside).select(*docs.columns, next_epoch)).union(
-        edge.select(*docs.columns, next_epoch))
+        "row.*", F.explode(F.sequence(F.lit(1), "whole")).alias("epoch"))
+    return epochs.union(part.where(inside).select("row.*", next_epoch)).union(edge.select("row.*", next_epoch))
 
 
 def _stored(table: DataFrame, path: str) -> DataFrame:

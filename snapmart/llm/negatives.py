@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmart.llm.packed import binary, whole
+from snapmart.session import work_root
 
 GROUP_ROWS = 512
 BLOCKS_IN_LANE = 64
@@ -70,6 +71,10 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
                   "anchor_id long, score long, vec_id long, found long")
     near = _best(near, ["anchor_id"], positives).select(
         "anchor_id", F.col("vec_id").alias("positive_id"), F.col("found").alias("positive_score"))
+    # Used twice below, so written once.
+    path = f"{work_root(vectors.sparkSession, 'hard-negatives')}/positives"
+    near.write.parquet(path)
+    near = vectors.sparkSession.read.parquet(path)
     # Positives of equal score want the same negatives, which are looked for once.
     scores = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("positive_score").alias("scores"))
     far = search(anchors.join(scores, "vec_id"), _scan(_in_ranges(low_percent, high_percent), negatives),

@@ -45,6 +45,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, doc_id: str = "doc_id",
     ``n_removed`` in the input are replaced.
     """
     docs = docs.drop("n_words", "n_removed")
+    if "_slice" in docs.columns:
+        # Put aside under a name that no column has.
+        spare = "_slice" + "_" * max(len(c) for c in docs.columns)
+        kept = remove_repeats(docs.withColumnRenamed("_slice", spare), window, doc_id, text)
+        return kept.withColumnRenamed(spare, "_slice")
     sliced = slice_documents(docs, text)
     texts, ranges = sliced.docs, sliced.count
     ask_symbols = texts.groupBy("_slice").applyInArrow(

@@ -24,7 +24,6 @@ from snapmart.llm.words import LOWER, ODD, hash_spans, mix, slices
 from snapmart.session import work_root
 
 SAMPLE_PER_LABEL = 20_000
-TERMS = 20_000
 BEGINNING = 5  # bytes of a word that count as its beginning
 LISTS = 8
 FIRST_LIST = 16  # terms in the first list; each further one is twice as long
@@ -57,7 +56,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, d
         return docs.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
     # Two samples of bounded size: small enough to be sent to every task.
     sample = F.broadcast(spark.createDataFrame(known, "_id long, _toxic int"))
-    labelled = docs.join(sample, F.col(doc_id) == F.col("_id")).select(F.col(text).alias("text"), "_toxic")
+    labelled = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("text")).join(
+        sample, F.col("_doc") == F.col("_id")).select("text", "_toxic")
     terms = _terms(labelled, known)
     path = f"{work_root(spark, 'toxicity')}/votes"
     names = [f"v{n}" for n in range(VOTERS)]
@@ -110,8 +110,9 @@ def _terms(labelled: DataFrame, known: list[tuple[int, int]]) -> tuple[np.ndarra
         F.sum("yes").alias("yes"), F.sum("no").alias("no"))
     # Rates in both samples, as the sample may hold the kinds in other shares than the corpus.
     lift = (F.col("yes") / n_yes) / ((F.col("no") + 0.5) / (len(known) - n_yes))
+    # The size of the sample bounds how many terms there can be.
     best = (counts.where((F.col("yes") >= 3) & (lift >= 10))
-            .orderBy(F.desc(F.col("yes") * F.log(lift)), "term").limit(TERMS).collect())
+            .orderBy(F.desc(F.col("yes") * F.log(lift)), "term").collect())
     terms = np.array([r["term"] % (1 << 64) for r in best], np.uint64)
     # The strongest terms share the first, short lists, so that each list has an accuracy of its own.
     lists = np.minimum(np.log2(np.arange(len(terms)) / FIRST_LIST + 1), LISTS - 1).astype(np.int64)

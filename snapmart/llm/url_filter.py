@@ -63,10 +63,10 @@ def judge_addresses(pages: DataFrame, rules: DataFrame, url: str = "url",
             .agg(F.max("rank").alias("rank"),
                  F.min_by("verdict", F.struct(-F.col("rank.length"), -F.col("rank.host_length"),
                                               "verdict")).alias("verdict")))
+    best = best.select("host", "path", "rank.rule", "verdict")
     judged = pages.join(best, ["host", "path"], "left")
     kept = [c for c in pages.columns if c not in ("host", "path")]
-    return judged.select(*kept, "host", "path", F.col("rank.rule").alias("rule"),
-                         F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))
+    return judged.select(*kept, "host", "path", "rule", F.coalesce("verdict", F.lit(otherwise)).alias("verdict"))
 
 
 def _last_labels(host: Column, n: Column) -> Column:
