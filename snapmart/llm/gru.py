@@ -9,13 +9,16 @@ once, with each lane's state carried from window to window.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 CLASSES = 128
 GROUPED = 64  # the first class of several words
 HIDDEN = 16
 STEPS = 16
-LANES = 256
+LANES = 1024
+BLOCK = 1024
 END = 0  # class of the token that ends a document; it also opens the next
 
 Weights = dict[str, np.ndarray]
@@ -49,9 +52,25 @@ def _width(w: Weights) -> int:
 def _read(w: Weights, seen: np.ndarray) -> np.ndarray:
     """What each token puts into the gates and the candidate."""
     width = _width(w)
-    put, place = w["read"][seen // width], seen - GROUPED * width
-    put[place >= 0] += w["read_word"][place[place >= 0]]
-    return put
+    flat = seen.ravel()
+    put, place = w["read"].take(flat // width, axis=0), flat - GROUPED * width
+    at = np.flatnonzero(place >= 0)
+    put[at] += w["read_word"].take(place[at], axis=0)
+    return put.reshape(*seen.shape, -1)
+
+
+def _shifted(w: Weights, say: str, bias: str) -> np.ndarray:
+    """The biases, lowered so that ``exp`` of a score stays finite: states lie within -1 and 1."""
+    most = (np.abs(w[say]).sum(axis=0) + np.abs(w[bias][0])).max()
+    return w[bias][0] - np.float32(max(most - 80, 0))
+
+
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    return x @ np.ones(x.shape[1], x.dtype)
+
+
+def _column_sums(x: np.ndarray) -> np.ndarray:
+    return np.ones(len(x), x.dtype) @ x
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -67,16 +86,30 @@ def _step(w: Weights, put: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, .
     return gates, new, kept[:, 2 * HIDDEN:], new + stay * (state - new)
 
 
-def _exp_logits(w: Weights, states: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``exp`` of the class scores, their row sums, and each target's log probability."""
-    logits = states @ w["say"]
-    # States lie within -1 and 1, which bounds the scores; the shift keeps exp finite.
-    most = (np.abs(w["say"]).sum(axis=0) + np.abs(w["bias"][0])).max()
-    logits += w["bias"] - np.float32(max(most - 80, 0))
-    chosen = logits[np.arange(len(target)), target]
-    np.exp(logits, out=logits)
-    total = logits.sum(axis=1)
-    return logits, total, chosen - np.log(total)
+def _classes(w: Weights, states: np.ndarray, target: np.ndarray,
+             grad: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+    """Each target's log probability of its class, and the gradient of its state.
+
+    With ``grad``, gradients of the mean loss over all targets are added there.
+    Blocks of ``BLOCK`` targets keep the scores of all classes in the processor's cache.
+    """
+    bias, n = _shifted(w, "say", "bias"), len(target)
+    log_p, d_states = np.empty(n, states.dtype), None if grad is None else np.empty_like(states)
+    for a in range(0, n, BLOCK):
+        inputs, own = states[a:a + BLOCK], target[a:a + BLOCK]
+        logits, rows = inputs @ w["say"], np.arange(len(own))
+        logits += bias
+        chosen = logits[rows, own]
+        np.exp(logits, out=logits)
+        total = _row_sums(logits)
+        log_p[a:a + BLOCK] = chosen - np.log(total)
+        if grad is not None:
+            logits *= (1 / (total * n))[:, None]
+            logits[rows, own] -= 1 / n
+            grad["say"] += inputs.T @ logits
+            grad["bias"][0] += _column_sums(logits)
+            d_states[a:a + BLOCK] = logits @ w["say"].T
+    return log_p, d_states
 
 
 def _words(w: Weights, states: np.ndarray, target: np.ndarray,
@@ -92,24 +125,27 @@ def _words(w: Weights, states: np.ndarray, target: np.ndarray,
     at = at[np.argsort(place[at] // width, kind="stable")]
     group, own = np.divmod(place[at], width)
     heads = np.flatnonzero(np.diff(group, prepend=-1))
-    inputs = states[at]
+    inputs, bias = states.take(at, axis=0), _shifted(w, "say_word", "bias_word")
+    by_group, d_inputs = np.zeros(len(at), states.dtype), np.empty_like(inputs)
     ends = np.append(heads, len(at))[1:]
     for a, b in zip(heads.tolist(), ends.tolist(), strict=True):
         part = slice(group[a] * width, (group[a] + 1) * width)
         logits = inputs[a:b] @ w["say_word"][:, part]
-        logits += w["bias_word"][0, part]
-        logits -= logits.max(axis=1, keepdims=True)
+        logits += bias[part]
         rows = np.arange(b - a)
         chosen = logits[rows, own[a:b]]
         np.exp(logits, out=logits)
-        total = logits.sum(axis=1)
-        log_p[at[a:b]] = chosen - np.log(total)
+        total = _row_sums(logits)
+        by_group[a:b] = chosen - np.log(total)
         if grad is not None:
             logits *= (1 / (total * n))[:, None]
             logits[rows, own[a:b]] -= 1 / n
             grad["say_word"][:, part] = inputs[a:b].T @ logits
-            grad["bias_word"][0, part] = logits.sum(axis=0)
-            d_states[at[a:b]] = logits @ w["say_word"][:, part].T
+            grad["bias_word"][0, part] = _column_sums(logits)
+            d_inputs[a:b] = logits @ w["say_word"][:, part].T
+    log_p[at] = by_group
+    if grad is not None:
+        d_states[at] = d_inputs
     return log_p, d_states
 
 
@@ -128,15 +164,11 @@ def gradients(w: Weights, seen: np.ndarray, next_: np.ndarray,
         state = tape[-1][-1]
     states = np.concatenate([x[-1] for x in tape])
     target, n = next_.ravel(), steps * lanes
-    grad = {k: np.zeros_like(w[k]) for k in ("read", "read_word", "say_word", "bias_word")}
+    grad = {k: np.zeros_like(w[k]) for k in ("read", "read_word", "say", "bias", "say_word", "bias_word")}
     within, d_within = _words(w, states, target, grad)
-    target = target // width
-    d_logits, total, log_p = _exp_logits(w, states, target)
+    log_p, d_states = _classes(w, states, target // width, grad)
     loss = -float((log_p + within).mean())
-    d_logits *= (1 / (total * n))[:, None]
-    d_logits[np.arange(n), target] -= 1 / n
-    grad |= {"say": states.T @ d_logits, "bias": d_logits.sum(axis=0, keepdims=True)}
-    d_states = (d_logits @ w["say"].T + d_within).reshape(steps, lanes, HIDDEN)
+    d_states = (d_states + d_within).reshape(steps, lanes, HIDDEN)
     carry, d_in = np.zeros_like(w["carry"]), np.empty((steps, lanes, 3 * HIDDEN), np.float32)
     d_state = np.zeros((lanes, HIDDEN), np.float32)
     for t in range(steps - 1, -1, -1):
@@ -153,7 +185,7 @@ def gradients(w: Weights, seen: np.ndarray, next_: np.ndarray,
     order = np.argsort(seen.ravel(), kind="stable")
     sorted_ = seen.ravel()[order]
     heads = np.flatnonzero(np.diff(sorted_, prepend=-1))
-    by_token, tokens = np.add.reduceat(d_in.reshape(n, -1)[order], heads), sorted_[heads]
+    by_token, tokens = np.add.reduceat(d_in.reshape(n, -1).take(order, axis=0), heads), sorted_[heads]
     place = tokens - GROUPED * width
     grad["read_word"][place[place >= 0]] = by_token[place >= 0]
     heads = np.flatnonzero(np.diff(tokens // width, prepend=-1))
@@ -188,7 +220,7 @@ class Trainer:
 
     def _update(self, grad: Weights) -> None:
         self.updates += 1
-        rate = self.rate * np.sqrt(1 - 0.99 ** self.updates) / (1 - 0.9 ** self.updates)
+        rate = self.rate * math.sqrt(1 - 0.99 ** self.updates) / (1 - 0.9 ** self.updates)
         for k, g in grad.items():
             # Few of all words are read in a window; the others stay as they are.
             at = np.flatnonzero(g.any(axis=1)) if k == "read_word" else slice(None)
@@ -220,9 +252,9 @@ def score(w: Weights, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         states.append(state)
         told.append(seen)
         held += m
-        if held >= 8192 or t == len(running) - 1:
+        if held >= 32768 or t == len(running) - 1:
             reached, target = np.concatenate(states), np.concatenate(told)
-            log_p = _exp_logits(w, reached, target // width)[2] + _words(w, reached, target)[0]
+            log_p = _classes(w, reached, target // width)[0] + _words(w, reached, target)[0]
             at = 0
             for part in told:
                 total[:len(part)] += log_p[at:at + len(part)]

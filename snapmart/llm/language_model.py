@@ -103,7 +103,7 @@ def score_documents(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: s
     vocabulary, counts = _vocabulary(spark.read.parquet(path), learned.count())
     weights = _first_weights(vocabulary, counts[0])
     start = learned.orderBy(F.xxhash64("doc_id", "text")).limit(sample_documents).coalesce(1)
-    for part, rate, passes in ((start, 0.01, 3), (learned, 0.002, 1)):
+    for part, rate, passes in ((start, 0.01, 3), (learned, 0.006, 1)):
         weights = _train(part.select("text"), vocabulary, weights, rate, passes)
     sliced = slice_documents(rows, "text")
     asked = sliced.docs.groupBy("_slice").applyInArrow(_ask_counts(sliced.count), ASK)
