@@ -15,10 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmart.operators.keys import dense_key
+from snapmart.operators.keys import read_keyed, write_keyed
 from snapmart.schemas import EVENT_COLUMNS, LISTING_COLUMNS, VENUE_COLUMNS
 from snapmart.session import path_exists
 
@@ -30,9 +30,12 @@ def current_rows(history: DataFrame) -> DataFrame:
 
 def dimension(current: DataFrame, columns: list[str], required: str,
               key: str, path: str) -> DataFrame:
-    """Distinct ``columns`` tuples of rows whose ``required`` is not NULL, keyed 1..N."""
-    rows = current.where(F.col(required).isNotNull()).select(*columns).distinct()
-    return dense_key(rows, key, path)
+    """Distinct ``columns`` tuples of rows whose ``required`` is not NULL, keyed 1..N.
+
+    Sorted files keep the keys of one history alike when it is built again.
+    """
+    rows = current.where(F.col(required).isNotNull()).select(*columns).distinct().sortWithinPartitions(*columns)
+    return write_keyed(rows, key, path)
 
 
 def keep_keys(known: DataFrame, current: DataFrame, columns: list[str], required: str,
@@ -49,7 +52,7 @@ def keep_keys(known: DataFrame, current: DataFrame, columns: list[str], required
     members.write.mode("overwrite").parquet(f"{path}/members")
     members = current.sparkSession.read.parquet(f"{path}/members")
     last = members.agg(F.max(key)).first()[0] or 0
-    fresh = dense_key(members.where(F.col(key).isNull()).select(*columns), "_nth", f"{path}/fresh")
+    fresh = write_keyed(members.where(F.col(key).isNull()).select(*columns), "_nth", f"{path}/fresh")
     fresh = fresh.select((F.col("_nth") + last).alias(key), *columns, F.lit(True).alias("listed"))
     return members.where(F.col(key).isNotNull()).unionByName(fresh).select(key, *columns, "listed")
 
@@ -110,7 +113,7 @@ def fact_rows(current: DataFrame, dim_e: DataFrame, dim_v: DataFrame,
 def fct_events(current: DataFrame, dim_e: DataFrame, dim_v: DataFrame, path: str,
                venue_match: str = "name") -> DataFrame:
     """The event fact keyed by ``fct_event_sk`` 1..N."""
-    return dense_key(fact_rows(current, dim_e, dim_v, venue_match), "fct_event_sk", path)
+    return write_keyed(fact_rows(current, dim_e, dim_v, venue_match), "fct_event_sk", path)
 
 
 @dataclass
@@ -146,32 +149,29 @@ def update_star(history: DataFrame, before: str, path: str, venue_match: str = "
     """
     spark, current, dims = history.sparkSession, current_rows(history), {}
     for name, (columns, required, key) in DIMENSIONS.items():
-        known = spark.read.parquet(f"{before}/{name}")
+        known = read_keyed(spark, key, f"{before}/{name}")
         if path_exists(spark, f"{before}/retired/{name}"):
             known = known.unionByName(spark.read.parquet(f"{before}/retired/{name}"))
         members = keep_keys(known, current, columns, required, key, f"{path}/_stage/{name}")
         members.where("listed").drop("listed").write.mode("overwrite").parquet(f"{path}/{name}")
         members.where("NOT listed").drop("listed").write.mode("overwrite").parquet(f"{path}/retired/{name}")
         dims[name] = spark.read.parquet(f"{path}/{name}")
-    fct = fct_events(current, dims["dim_event"], dims["dim_venue"], f"{path}/_stage/fct_events", venue_match)
-    fct.write.mode("overwrite").parquet(f"{path}/fct_events")
-    return Star(dims["dim_event"], dims["dim_venue"], spark.read.parquet(f"{path}/fct_events"))
+    fct = fct_events(current, dims["dim_event"], dims["dim_venue"], f"{path}/fct_events", venue_match)
+    return Star(dims["dim_event"], dims["dim_venue"], fct)
+
+
+def read_star(spark: SparkSession, path: str) -> Star:
+    """The star written under ``path``, with its keys."""
+    dims = {name: read_keyed(spark, key, f"{path}/{name}") for name, (_, _, key) in DIMENSIONS.items()}
+    return Star(**dims, fct_events=read_keyed(spark, "fct_event_sk", f"{path}/fct_events"))
 
 
 def build_star(history: DataFrame, path: str, venue_match: str = "name") -> Star:
     """Rebuild both dimensions, then the fact, from one history version.
 
-    Each table is written under ``path`` (``dim_event``, ``dim_venue``,
+    Each table is written once, under ``path`` (``dim_event``, ``dim_venue``,
     ``fct_events``); the returned frames read those files.
     """
     current = current_rows(history)
-    de = dim_event(current, f"{path}/_stage/dim_event")
-    de.write.mode("overwrite").parquet(f"{path}/dim_event")
-    dv = dim_venue(current, f"{path}/_stage/dim_venue")
-    dv.write.mode("overwrite").parquet(f"{path}/dim_venue")
-    spark = history.sparkSession
-    de = spark.read.parquet(f"{path}/dim_event")
-    dv = spark.read.parquet(f"{path}/dim_venue")
-    fct = fct_events(current, de, dv, f"{path}/_stage/fct_events", venue_match)
-    fct.write.mode("overwrite").parquet(f"{path}/fct_events")
-    return Star(de, dv, spark.read.parquet(f"{path}/fct_events"))
+    de, dv = dim_event(current, f"{path}/dim_event"), dim_venue(current, f"{path}/dim_venue")
+    return Star(de, dv, fct_events(current, de, dv, f"{path}/fct_events", venue_match))

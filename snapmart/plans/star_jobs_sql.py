@@ -1,7 +1,7 @@
 """DuckDB SQL stating the expected rows for the star and its dashboard queries.
 
-Surrogate keys are numbered in the order of all columns, NULLs first, which
-is the order the Spark build uses, so keys can be compared directly.
+Surrogate keys are free to differ between builds, so the tables are stated
+without them: dimensions by their members, facts with the rows they refer to.
 """
 
 from snapmart.plans.sql_fragments import FACT_ALL_COLUMNS, FACT_BY_NAME, STAR_CTES, sunday_week
@@ -9,18 +9,19 @@ from snapmart.plans.sql_fragments import FACT_ALL_COLUMNS, FACT_BY_NAME, STAR_CT
 _BY_NAME = "WITH " + STAR_CTES + "," + FACT_BY_NAME + "\n"
 _ALL = "WITH " + STAR_CTES + "," + FACT_ALL_COLUMNS + "\n"
 
-DIM_EVENT = "WITH " + STAR_CTES + "\nSELECT * FROM dim_event"
-DIM_VENUE = "WITH " + STAR_CTES + "\nSELECT * FROM dim_venue"
-FCT_EVENTS = _BY_NAME + "SELECT fct_event_sk, event_sk, venue_sk, promotor_name FROM fct"
-FCT_EVENTS_ALL_COLUMNS = _ALL + "SELECT fct_event_sk, event_sk, venue_sk, promotor_name FROM fct"
+DIM_EVENT = "WITH " + STAR_CTES + "\nSELECT * EXCLUDE (event_sk) FROM dim_event"
+DIM_VENUE = "WITH " + STAR_CTES + "\nSELECT * EXCLUDE (venue_sk) FROM dim_venue"
 
-STAR_REFRESH = _BY_NAME + """
+_FACT_ROWS = """
 SELECT de.id, de.name, de.url, de.date, de.time, de.timezone, de.datetime,
        dv.venue, dv.city, dv.country, dv.postal_code, dv.latitude, dv.longitude, dv.address,
        f.promotor_name
 FROM fct f LEFT JOIN dim_event de ON f.event_sk = de.event_sk
 LEFT JOIN dim_venue dv ON f.venue_sk = dv.venue_sk"""
 
+FCT_EVENTS = STAR_REFRESH = _BY_NAME + _FACT_ROWS
+FCT_EVENTS_ALL_COLUMNS = _ALL + _FACT_ROWS
+
 _VENUE_COUNTS = """
 SELECT dv.venue, dv.city, count(*) AS n_events
 FROM fct f JOIN dim_venue dv ON f.venue_sk = dv.venue_sk
