@@ -16,7 +16,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapmart.functions.dates import snapshot_day
+from snapmart.functions.dates import snapshot_day, snapshot_load_ts
 from snapmart.operators.snapshots import passing_rows, row_signature
 from snapmart.session import prepare, work_root
 from snapmart.sources import tables
@@ -27,10 +27,19 @@ FEATURES = ["days_to_event", "n_seen", "n_versions", "first_lead", "no_promoter"
             "no_time", "no_datetime", "title_length", "upper_title", "venue_share"]
 
 
-def listing_examples(passing: DataFrame) -> DataFrame:
+def _earlier_versions(per: DataFrame, history: DataFrame) -> DataFrame:
+    """Per id, how many versions the history opened before the id's first snapshot, and when the first."""
+    first = per.groupBy("id").agg(F.min(snapshot_load_ts("snapshot")).alias("_first"))
+    return (history.select("id", "effective_start_date").join(first, "id")
+            .where(F.col("effective_start_date") < F.col("_first")).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("_before"), F.to_date(F.min("effective_start_date")).alias("_since")))
+
+
+def listing_examples(passing: DataFrame, history: DataFrame) -> DataFrame:
     """One row per (snapshot, id) of a dated event listed before its date, with features.
 
-    Features only use rows up to that snapshot.  ``label`` is 1 when the id
+    Features only use rows up to that snapshot, and versions that ``history`` opened
+    before the id's first one.  ``label`` is 1 when the id
     vanished from the feed before its date, 0 when it stayed listed until its
     date, NULL while the outcome is unknown (still listed in the last snapshot).
     """
@@ -42,13 +51,14 @@ def listing_examples(passing: DataFrame) -> DataFrame:
         F.max((F.col("name") == F.upper("name")).cast("int")).alias("upper_title"),
         F.first("venue").alias("venue"),
         F.min(row_signature()).alias("_sig"))
+    per = per.join(_earlier_versions(per, history), "id", "left")
     w = Window.partitionBy("id").orderBy("snapshot")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     day = snapshot_day("snapshot")
     per = (per.withColumn("n_seen", F.count(F.lit(1)).over(upto))
            .withColumn("_changed", F.coalesce((F.lag("_sig").over(w) != F.col("_sig")).cast("int"), F.lit(0)))
-           .withColumn("n_versions", F.sum("_changed").over(upto) + 1)
-           .withColumn("first_lead", F.first(F.datediff("date", day)).over(upto))
+           .withColumn("n_versions", F.sum("_changed").over(upto) + 1 + F.coalesce("_before", F.lit(0)))
+           .withColumn("first_lead", F.first(F.datediff("date", F.coalesce("_since", day))).over(upto))
            .withColumn("days_to_event", F.datediff("date", day))
            .withColumn("_last", F.max("snapshot").over(Window.partitionBy("id"))))
     # The venue's share of all rows up to and including each snapshot; totals are one row per snapshot.
@@ -98,9 +108,9 @@ def fit_withdrawal(known: DataFrame, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def withdrawal_model(passing: DataFrame, path: str | None = None):
+def withdrawal_model(passing: DataFrame, history: DataFrame, path: str | None = None):
     """Fit on examples with a known outcome; score the latest snapshot's events."""
-    examples = listing_examples(passing)
+    examples = listing_examples(passing, history)
     known = examples.where(F.col("label").isNotNull())
     path = path or f"{work_root(passing.sparkSession, 'withdrawal')}/model"
     model = fit_withdrawal(known, path)
@@ -116,7 +126,7 @@ def withdrawal_model(passing: DataFrame, path: str | None = None):
 def run_withdrawal_model(spark: SparkSession, root: str) -> DataFrame:
     """Probability that each currently listed event vanishes before its date."""
     prepare(spark)
-    _, scored = withdrawal_model(passing_rows(tables.snapshots(spark, root)))
+    _, scored = withdrawal_model(passing_rows(tables.snapshots(spark, root)), tables.history(spark, root))
     return scored
 
 

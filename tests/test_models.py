@@ -13,7 +13,7 @@ from snapmart.sources import tables
 
 def test_withdrawal_model_beats_chance_on_later_snapshots(spark, data_dir):
     root = f"{data_dir}/sf0.1"
-    examples = models.listing_examples(passing_rows(tables.snapshots(spark, root)))
+    examples = models.listing_examples(passing_rows(tables.snapshots(spark, root)), tables.history(spark, root))
     known = examples.where(F.col("label").isNotNull())
     names = sorted(r[0] for r in known.select("snapshot").distinct().collect())
     cut = names[len(names) * 3 // 5]
@@ -25,12 +25,26 @@ def test_withdrawal_model_beats_chance_on_later_snapshots(spark, data_dir):
 
 
 def test_withdrawal_scores_are_probabilities_for_current_listings(spark, sf001):
-    _, scored = models.withdrawal_model(passing_rows(tables.snapshots(spark, sf001)))
+    _, scored = models.withdrawal_model(passing_rows(tables.snapshots(spark, sf001)), tables.history(spark, sf001))
     rows = scored.collect()
     assert rows and all(0.0 <= r["p_withdraw"] <= 1.0 for r in rows)
     assert len({r["listed_in"] for r in rows}) == 1
 
 
+def test_examples_count_versions_from_before_the_first_snapshot(spark, sf0001):
+    passing, none = passing_rows(tables.snapshots(spark, sf0001)), tables.history(spark, sf0001).limit(0)
+    plain = {(r["id"], r["snapshot"]): r for r in models.listing_examples(passing, none).collect()}
+    chosen = min(plain)[0]
+    # Made-up versions: two from long before the snapshots, one from long after.
+    starts = [dt.datetime(2001, 1, 1), dt.datetime(2001, 2, 1), dt.datetime(2101, 1, 1)]
+    known = spark.createDataFrame([(chosen, t) for t in starts], "id string, effective_start_date timestamp")
+    found = {(r["id"], r["snapshot"]): r for r in models.listing_examples(passing, known).collect()}
+    assert found.keys() == plain.keys()
+    for key, row in found.items():
+        assert row["n_versions"] == plain[key]["n_versions"] + (2 if key[0] == chosen else 0)
+        assert (row["first_lead"] > plain[key]["first_lead"] + 3650) == (key[0] == chosen)
+
+
 def test_trend_forecast_extends_a_straight_line(spark):
     # a made-up weekly series: 100 listings growing by 5 a week
     start = dt.date(2025, 3, 2)
