@@ -78,3 +78,11 @@ def test_competition_across_poles_and_date_line(spark):
         rows, "id string, date date, latitude double, longitude double"))
     assert {(r["id"], r["n_rivals"]) for r in got.collect()} == {
         ("west", 2), ("east", 2), ("n1", 1), ("n2", 1), ("alone", 1), ("other day", 0), ("twice", 3)}
+
+
+def test_neighbouring_cells_are_joined_without_a_broadcast(spark):
+    rows = spark.createDataFrame([("a", date(2025, 5, 1), 10.0, 5.0)],
+                                 "id string, date date, latitude double, longitude double")
+    plan = competition.competing_events(rows)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "cell#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
