@@ -22,6 +22,7 @@ from snapmart.llm.packed import binary, whole
 
 QUERY_ROWS = 512
 VECTOR_ROWS = 4096
+BLOCKS_IN_LANE = 64
 LISTS = 4
 NO_CUTOFF = np.iinfo(np.int64).min
 
@@ -45,25 +46,26 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 10, scale: int = 1024,
     rows = rows.select(F.col(vec_id).cast("long").alias("vec_id"), F.expr(is_query).alias("_ask"),
                        x.alias("x")).withColumn("width", F.size("x"))
     ask = rows.where("_ask").groupBy("vec_id").agg(F.min("x").alias("x")).withColumn("width", F.size("x"))
-    groups = int(ask.count() // QUERY_ROWS) + 1
-    spread = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    queries = (ask.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
-               .groupBy("part", "width").applyInArrow(_pack_group, "part int, width int, q_ids binary, q binary"))
-    blocks = rows.select("vec_id", "width", "x").mapInArrow(
-        _pack_blocks, "width int, ids binary, x binary")
-    blocks = (blocks.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(spread)).cast("int"))
-              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(spread - 1))).alias("lane")
-    keys = ["part", "width", "lane"]
-    leads = blocks.join(queries.select("*", lanes), keys).select("ids", "x", "width", "q_ids", "q")
-    leads = leads.mapInArrow(_score(k, False), "query_id long, vec_id long, score long")
-    cutoff = _best(leads, k).where(F.col("rank") == k).select("query_id", "score")
-    asked = ask.join(cutoff.withColumnRenamed("query_id", "vec_id"), "vec_id", "left").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
-    again = asked.groupBy("part", "width").applyInArrow(
-        _pack_group, "part int, width int, q_ids binary, q binary, cutoff binary")
-    found = blocks.join(again.select("*", lanes), keys).select("ids", "x", "width", "q_ids", "q", "cutoff")
-    found = found.mapInArrow(_score(k, True), "query_id long, vec_id long, score long")
+    n_rows, n_queries = rows.agg(F.count(F.lit(1)), F.count_if("_ask")).first()
+    groups = n_queries // QUERY_ROWS + 1
+    spread = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(4 * spread, n_rows // (VECTOR_ROWS * BLOCKS_IN_LANE) + 1)
+    blocks = rows.select("vec_id", "width", "x").mapInArrow(_pack_blocks, "width int, ids binary, x binary")
+    blocks = blocks.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
+
+    def search(asked: DataFrame, resolve: bool) -> DataFrame:
+        """Send every group of queries to all lanes of blocks; the blocks, which are far larger, stay single."""
+        asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
+        packed = asked.groupBy("part", "width").applyInArrow(
+            _pack_group, "part int, width int, q_ids binary, q binary" + ", cutoff binary" * resolve)
+        packed = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        # Sizes aren't known before the run, so nothing here may be gathered for a broadcast.
+        pairs = blocks.join(packed.hint("merge"), ["lane", "width"]).drop("lane", "part")
+        return pairs.mapInArrow(_score(k, resolve), "query_id long, vec_id long, score long")
+
+    cutoff = _best(search(ask, False), k).where(F.col("rank") == k).select(
+        F.col("query_id").alias("vec_id"), "score")
+    found = search(ask.join(cutoff.hint("merge"), "vec_id", "left"), True)
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -157,6 +157,19 @@ def test_nearest_equals_brute_force_with_ties_and_unusable_vectors(spark):
     assert nearest(table.limit(0), "vec_id % 100 = 0").count() == 0
 
 
+def test_vectors_are_not_copied_for_each_group_of_queries(spark, monkeypatch):
+    monkeypatch.setattr("snapmart.llm.nearest.QUERY_ROWS", 10)
+    table = spark.range(600).selectExpr("id AS vec_id", "array(cast(id % 7 AS double), 1D) AS embedding")
+    found = nearest(table, "vec_id % 2 = 0", 3)
+    assert found.count() == 900
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    packed = [n for n, line in enumerate(plan) if "_pack_blocks" in line]
+    assert packed
+    for n in packed:  # between the blocks and the join that they enter, no row is multiplied
+        join = max(m for m in range(n) if "Join" in plan[m])
+        assert not any("Generate" in line for line in plan[join:n])
+
+
 def test_longest_address_rule_wins(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x/1", "block")],
                                   "host string, path string, verdict string")
