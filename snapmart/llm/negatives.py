@@ -65,7 +65,7 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
         asked = asked.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int"))
         packed = asked.groupBy("part", "width").applyInArrow(_pack_anchors, ANCHORS)
         packed = packed.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-        return blocks.join(packed, ["lane", "width"]).drop("lane").mapInArrow(scan, schema)
+        return blocks.join(packed.hint("merge"), ["lane", "width"]).drop("lane").mapInArrow(scan, schema)
 
     near = search(anchors.withColumn("scores", F.array().cast("array<bigint>")), _scan(_nearest, positives),
                   "anchor_id long, score long, vec_id long, found long")
@@ -75,14 +75,15 @@ def hard_negatives(vectors: DataFrame, is_anchor: str, positives: int = 5, negat
     path = f"{work_root(vectors.sparkSession, 'hard-negatives')}/positives"
     near.write.parquet(path)
     near = vectors.sparkSession.read.parquet(path)
-    # Positives of equal score want the same negatives, which are looked for once.
+    # Positives of equal score want the same negatives, which are looked for once.  What was written
+    # is small on disk only, so it is joined by sorting and never gathered for a broadcast.
     scores = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_set("positive_score").alias("scores"))
-    far = search(anchors.join(scores, "vec_id"), _scan(_in_ranges(low_percent, high_percent), negatives),
+    far = search(anchors.join(scores.hint("merge"), "vec_id"), _scan(_in_ranges(low_percent, high_percent), negatives),
                  "anchor_id long, score long, vec_id long, found long")
     far = _best(far, ["anchor_id", "score"], negatives).select(
         "anchor_id", F.col("score").alias("positive_score"), "rank", F.col("vec_id").alias("negative_id"),
         F.col("found").alias("negative_score"))
-    return near.join(far, ["anchor_id", "positive_score"]).select(
+    return near.join(far.hint("merge"), ["anchor_id", "positive_score"]).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 

@@ -58,3 +58,8 @@ def test_no_negatives_without_anchors_or_rows(spark):
     frame = spark.createDataFrame(_rows(), SCHEMA)
     assert hard_negatives(frame, "vec_id < 0").count() == 0
     assert hard_negatives(frame.limit(0), "vec_id % 10 = 0").count() == 0
+
+
+def test_negatives_are_found_without_a_broadcast(spark):
+    plan = hard_negatives(spark.createDataFrame(_rows(), SCHEMA), "vec_id % 10 = 0")._jdf.queryExecution()
+    assert "Broadcast" not in plan.executedPlan().toString()
