@@ -27,9 +27,9 @@ FEATURES = ["days_to_event", "n_seen", "n_versions", "first_lead", "no_promoter"
             "no_time", "no_datetime", "title_length", "upper_title", "venue_share"]
 
 
-def _earlier_versions(per: DataFrame, history: DataFrame) -> DataFrame:
+def _earlier_versions(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Per id, how many versions the history opened before the id's first snapshot, and when the first."""
-    first = per.groupBy("id").agg(F.min(snapshot_load_ts("snapshot")).alias("_first"))
+    first = rows.groupBy("id").agg(F.min(snapshot_load_ts("snapshot")).alias("_first"))
     return (history.select("id", "effective_start_date").join(first, "id")
             .where(F.col("effective_start_date") < F.col("_first")).groupBy("id")
             .agg(F.count(F.lit(1)).alias("_before"), F.to_date(F.min("effective_start_date")).alias("_since")))
@@ -45,13 +45,14 @@ def listing_examples(passing: DataFrame, history: DataFrame) -> DataFrame:
     """
     rows = passing.where(F.col("id").isNotNull())
     per = rows.groupBy("snapshot", "id").agg(
-        F.max("date").alias("date"), F.max("promotor_id").alias("_promoter"),
-        F.max("time").alias("_time"), F.max("datetime").alias("_datetime"),
+        F.max("date").alias("date"), F.max(F.col("promotor_id").isNotNull()).alias("_promoter"),
+        F.max(F.col("time").isNotNull()).alias("_time"), F.max(F.col("datetime").isNotNull()).alias("_datetime"),
         F.max(F.length("name")).alias("title_length"),
         F.max((F.col("name") == F.upper("name")).cast("int")).alias("upper_title"),
         F.first("venue").alias("venue"),
         F.min(row_signature()).alias("_sig"))
-    per = per.join(_earlier_versions(per, history), "id", "left")
+    # Versions are only told apart below, so a hash of the text goes through the next shuffles.
+    per = per.withColumn("_sig", F.xxhash64("_sig")).join(_earlier_versions(rows, history), "id", "left")
     w = Window.partitionBy("id").orderBy("snapshot")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     day = snapshot_day("snapshot")
@@ -84,9 +85,9 @@ def listing_examples(passing: DataFrame, history: DataFrame) -> DataFrame:
     return (ex.where(F.col("date").isNotNull() & (F.col("days_to_event") >= 0))
             .select("snapshot", "id", "date", label.alias("label"), "_last", "_final",
                     num("days_to_event"), num("n_seen"), num("n_versions"), num("first_lead"),
-                    F.col("_promoter").isNull().cast("double").alias("no_promoter"),
-                    F.col("_time").isNull().cast("double").alias("no_time"),
-                    F.col("_datetime").isNull().cast("double").alias("no_datetime"),
+                    (~F.col("_promoter")).cast("double").alias("no_promoter"),
+                    (~F.col("_time")).cast("double").alias("no_time"),
+                    (~F.col("_datetime")).cast("double").alias("no_datetime"),
                     num("title_length"), num("upper_title"), num("venue_share")))
 
 
@@ -110,10 +111,12 @@ def fit_withdrawal(known: DataFrame, path: str) -> PipelineModel:
 
 def withdrawal_model(passing: DataFrame, history: DataFrame, path: str | None = None):
     """Fit on examples with a known outcome; score the latest snapshot's events."""
-    examples = listing_examples(passing, history)
+    work = work_root(passing.sparkSession, "withdrawal")
+    # Fitting reads the examples several times and scoring once more, so they are written once.
+    listing_examples(passing, history).write.parquet(f"{work}/examples")
+    examples = passing.sparkSession.read.parquet(f"{work}/examples")
     known = examples.where(F.col("label").isNotNull())
-    path = path or f"{work_root(passing.sparkSession, 'withdrawal')}/model"
-    model = fit_withdrawal(known, path)
+    model = fit_withdrawal(known, path or f"{work}/model")
     now = examples.where(F.col("snapshot") == F.col("_final"))
     scored = model.transform(now)
     from pyspark.ml.functions import vector_to_array

@@ -31,6 +31,11 @@ def test_withdrawal_scores_are_probabilities_for_current_listings(spark, sf001):
     assert len({r["listed_in"] for r in rows}) == 1
 
 
+def test_fitting_and_scoring_read_examples_that_were_written_once(spark, sf0001):
+    _, scored = models.withdrawal_model(passing_rows(tables.snapshots(spark, sf0001)), tables.history(spark, sf0001))
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_examples_count_versions_from_before_the_first_snapshot(spark, sf0001):
     passing, none = passing_rows(tables.snapshots(spark, sf0001)), tables.history(spark, sf0001).limit(0)
     plain = {(r["id"], r["snapshot"]): r for r in models.listing_examples(passing, none).collect()}
