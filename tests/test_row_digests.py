@@ -9,6 +9,7 @@ from snapmart.sources import tables
 REPORTS = {
     "snapshot_validation": lambda s, root: reports.snapshot_validation(
         tables.snapshots(s, root), tables.landed_files(s, root)),
+    "snapshot_diff": lambda s, root: reports.snapshot_diff(passing_rows(tables.snapshots(s, root))),
 }
 
 
