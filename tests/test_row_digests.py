@@ -9,6 +9,8 @@ from snapmart.sources import tables
 REPORTS = {
     "snapshot_validation": lambda s, root: reports.snapshot_validation(
         tables.snapshots(s, root), tables.landed_files(s, root)),
+    "duplicate_listings": lambda s, root: reports.duplicate_listings(tables.snapshots(s, root)),
+    "event_lifespan": lambda s, root: reports.event_lifespan(passing_rows(tables.snapshots(s, root))),
     "snapshot_diff": lambda s, root: reports.snapshot_diff(passing_rows(tables.snapshots(s, root))),
 }
 
